@@ -1,0 +1,13 @@
+"""Streaming jobs (see funnelchain.streaming.events)."""
+
+
+def streaming_enriched_events(spark, data_dir):
+    raise NotImplementedError
+
+
+def streaming_session_bounds(spark, data_dir):
+    raise NotImplementedError
+
+
+def streaming_transition_counts(spark, data_dir):
+    raise NotImplementedError
