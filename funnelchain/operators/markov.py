@@ -288,7 +288,9 @@ def solve_chains(matrix: DataFrame, keys=(), absorbing=ABSORBING, absorbing_col:
         if absorbing_col:
             chain_abs = tuple(pdf[absorbing_col].iloc[0])
         recs = _solve_one(pdf, chain_abs)
-        res = pd.DataFrame.from_records(recs, columns=[f.name for f in SOLUTION_FIELDS])
+        names = [f.name for f in SOLUTION_FIELDS]
+        # object columns keep None (not NaN) for missing maps and numbers
+        res = pd.DataFrame({n: pd.Series([r.get(n) for r in recs], dtype=object) for n in names})
         for k in gkeys:
             res.insert(0, k, pdf[k].iloc[0])
         return res[[f.name for f in out_schema.fields]]
