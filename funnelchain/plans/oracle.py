@@ -1,22 +1,15 @@
-"""Reference SQL of the jobs, as DuckDB statements over the input tables.
-
-Each ``<job>.sql`` file beside the jobs states what the job of the same name
-returns, written independently of the Spark code (closed forms instead of a
-matrix solve, plain window functions instead of sliced sessions). The tests
-run both and compare. Tables are referenced by name: web_events,
-item_props_1, item_props_2, stored_journeys, matrix_cells.
-"""
+"""Access to the reference SQL of the jobs (see reference_sql)."""
 
 from __future__ import annotations
 
-from pathlib import Path
+from funnelchain.plans.reference_sql import BY_QUERY
 
-_HERE = Path(__file__).parent
+TABLES = ("web_events", "item_props_1", "item_props_2", "stored_journeys", "matrix_cells")
 
 
 def sql_for(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    return BY_QUERY[name]
 
 
 def all_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    return dict(BY_QUERY)
