@@ -91,12 +91,13 @@ def _required_present():
     )
 
 
-def normalize_events(raw: DataFrame) -> DataFrame:
+def normalize_events(raw: DataFrame, keep=()) -> DataFrame:
     """Valid funnel events with consistent purchase ids.
 
     Requires timestamp, visitor, event and item; maps the lower-cased event
     word to VIEW / ADD_TO_CART / PURCHASE and drops other words; clears the
-    transaction id on non-purchases and drops purchases without one.
+    transaction id on non-purchases and drops purchases without one. Columns
+    named in ``keep`` (such as a watermarked event time) are carried along.
     """
     state = event_state("event")
     return (
@@ -108,7 +109,7 @@ def normalize_events(raw: DataFrame) -> DataFrame:
             F.when(F.col("event_norm") == PURCHASE, F.col("transactionid")),
         )
         .where((F.col("event_norm") != PURCHASE) | F.col("transactionid").isNotNull())
-        .select("timestamp", "visitorid", "event", "itemid", "transactionid", "event_norm")
+        .select("timestamp", "visitorid", "event", "itemid", "transactionid", "event_norm", *keep)
     )
 
 
