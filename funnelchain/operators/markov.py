@@ -431,7 +431,7 @@ def validate_matrices(
     keys=(),
     absorbing=ABSORBING,
     solution: DataFrame | None = None,
-    require_columns: bool = True,
+    require_columns: bool = False,
 ) -> DataFrame:
     """Issue report per chain: valid and the sorted list of issue codes.
 
