@@ -61,24 +61,35 @@ def sliced_events(enriched: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFrame
     ).repartition("visitorid", "chunk")
 
 
+def _order_key(t, prio):
+    """One long that orders events by (time, state rank): 4 * t + rank."""
+    return t * F.lit(4) + prio
+
+
 def slice_sessions(ev: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFrame:
     """One row per (visitorid, chunk): size, first and last event, session number.
 
     session_id counts session starts per visitor from 1 in time order; a slice
     starts a session when it is the visitor's first or its first event follows
-    the previous slice's last event by strictly more than the gap.
+    the previous slice's last event by strictly more than the gap. All
+    aggregates are numeric, so they run as hash aggregations.
     """
     s = ev.groupBy("visitorid", "chunk").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("t_us").alias("first_t"),
-        F.max(F.struct(*_ORDER)).alias("last_ev"),
-        F.min(F.when(F.col("prio") == 2, F.struct("t_us", "itemid"))).alias("first_purchase"),
+        F.max(_order_key(F.col("t_us"), F.col("prio"))).alias("last_key"),
+        F.min(F.when(F.col("prio") == 2, F.col("t_us"))).alias("fp_t"),
     )
     wv = _visitor_slices_window()
-    s = s.withColumn("prev_last", F.lag("last_ev").over(wv)).withColumn(
-        "starts_session",
-        F.col("prev_last").isNull()
-        | ((F.col("first_t") - F.col("prev_last.t_us")) > F.lit(cfg.gap_micros)),
+    s = s.withColumn("prev_key", F.lag("last_key").over(wv))
+    s = (
+        s.withColumn("prev_prio", F.pmod(F.col("prev_key"), F.lit(4)))
+        .withColumn("prev_last_t", F.expr("(prev_key - pmod(prev_key, 4)) div 4"))
+        .withColumn("last_t", F.expr("(last_key - pmod(last_key, 4)) div 4"))
+        .withColumn(
+            "starts_session",
+            F.col("prev_key").isNull() | ((F.col("first_t") - F.col("prev_last_t")) > F.lit(cfg.gap_micros)),
+        )
     )
     return s.withColumn(
         "session_id",
@@ -90,12 +101,12 @@ def slice_sessions(ev: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFrame:
 
 
 def session_stats(slices: DataFrame) -> DataFrame:
-    """Per (visitorid, session_id): event count, bounds (micros), purchase facts."""
+    """Per (visitorid, session_id): event count, bounds and first purchase time (micros)."""
     return slices.groupBy("visitorid", "session_id").agg(
         F.sum("n").alias("event_count"),
         F.min("first_t").alias("start_t"),
-        F.max("last_ev.t_us").alias("end_t"),
-        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_t").alias("end_t"),
+        F.min("fp_t").alias("fp_t"),
     )
 
 
@@ -103,7 +114,7 @@ def sessionized_events(enriched: DataFrame, cfg: FunnelConfig = DEFAULT) -> Data
     """Every clean event with its position, previous event, gap and session number."""
     ev = sliced_events(enriched, cfg)
     slices = slice_sessions(ev, cfg).select(
-        "visitorid", "chunk", "session_id", "starts_session", "prev_last", "events_before"
+        "visitorid", "chunk", "session_id", "starts_session", "prev_last_t", "prev_prio", "events_before"
     )
     w = _slice_window()
     out = ev.join(slices, ["visitorid", "chunk"])
@@ -112,12 +123,12 @@ def sessionized_events(enriched: DataFrame, cfg: FunnelConfig = DEFAULT) -> Data
     rn = F.row_number().over(w)
     out = (
         out.withColumn("rn", rn)
-        .withColumn("prev_t", F.coalesce(lag_t, F.col("prev_last.t_us")))
+        .withColumn("prev_t", F.coalesce(lag_t, F.col("prev_last_t")))
         .withColumn(
             "prev_state_in_session",
-            F.when(
-                lag_p.isNotNull(), _state_of_prio(lag_p)
-            ).when(~F.col("starts_session"), _state_of_prio(F.col("prev_last.prio"))),
+            F.when(lag_p.isNotNull(), _state_of_prio(lag_p)).when(
+                ~F.col("starts_session"), _state_of_prio(F.col("prev_prio"))
+            ),
         )
     )
     return out.withColumn("seq", F.col("events_before") + F.col("rn")).withColumn(
@@ -163,40 +174,33 @@ def session_bounds(enriched: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFram
         F.col("event_count").cast("bigint").alias("event_count"),
         F.timestamp_micros("start_t").alias("session_start_ts"),
         F.timestamp_micros("end_t").alias("session_end_ts"),
-        F.col("first_purchase").isNotNull().alias("has_purchase"),
+        F.col("fp_t").isNotNull().alias("has_purchase"),
     )
 
 
 def _kept_states(enriched: DataFrame, cfg: FunnelConfig):
     """Events of kept sessions after collapsing runs and cutting after the first purchase.
 
-    Returns (kept events, slice summaries, session stats). Collapsing compares
-    states only; the first purchase of a session always survives collapsing,
-    so the cut point is the session's first purchase in event order.
+    Returns (kept events, session stats). Collapsing compares states only; the
+    first purchase of a session always survives collapsing, and any other
+    purchase at the same instant directly follows it in event order and is
+    collapsed, so cutting at the first purchase's time is exact.
     """
     ev = sliced_events(enriched, cfg)
     slices = slice_sessions(ev, cfg)
     stats = session_stats(slices).where(F.col("event_count") >= cfg.min_events)
-    slice_info = slices.select(
-        "visitorid", "chunk", "session_id", "starts_session", "prev_last"
-    ).join(stats, ["visitorid", "session_id"])
+    slice_info = slices.select("visitorid", "chunk", "session_id", "starts_session", "prev_prio").join(
+        stats, ["visitorid", "session_id"]
+    )
     w = _slice_window()
     lag_p = F.lag("prio").over(w)
-    prev_prio = F.when(lag_p.isNotNull(), lag_p).when(~F.col("starts_session"), F.col("prev_last.prio"))
-    fp = F.col("first_purchase")
-    before_cut = (
-        fp.isNull()
-        | (F.col("t_us") < fp.t_us)
-        | (
-            (F.col("t_us") == fp.t_us)
-            & ((F.col("prio") < 2) | ((F.col("prio") == 2) & (F.col("itemid") <= fp.itemid)))
-        )
-    )
+    prev_prio = F.when(lag_p.isNotNull(), lag_p).when(~F.col("starts_session"), F.col("prev_prio"))
+    before_cut = F.col("fp_t").isNull() | (F.col("t_us") <= F.col("fp_t"))
     kept = (
         ev.join(slice_info, ["visitorid", "chunk"])
-        .withColumn("prev_prio", prev_prio)
-        .where((F.col("prev_prio").isNull() | (F.col("prev_prio") != F.col("prio"))) & before_cut)
-        .drop("prev_prio", "prev_last", "starts_session")
+        .withColumn("prev_in_session", prev_prio)
+        .where((F.col("prev_in_session").isNull() | (F.col("prev_in_session") != F.col("prio"))) & before_cut)
+        .drop("prev_in_session", "prev_prio", "starts_session")
     )
     return kept, stats
 
@@ -214,10 +218,13 @@ def _kept_positions(kept: DataFrame, attrs: DataFrame | None = None) -> DataFram
         .withColumn("kprev_in", F.lag(F.struct("t_us", "event_norm", "itemid", "categoryid")).over(w))
         .withColumn("has_next_in", F.lead("t_us").over(w).isNotNull())
     )
-    ks = kept.groupBy("visitorid", "chunk").agg(
-        F.max("session_id").alias("session_id"),
-        F.count(F.lit(1)).alias("kn"),
-        F.max(F.struct(*_ORDER, "event_norm", "categoryid")).alias("klast"),
+    # the last kept event of each slice, read off the window (no aggregation)
+    ks = k.where(~F.col("has_next_in")).select(
+        "visitorid",
+        "chunk",
+        "session_id",
+        F.col("krn").alias("kn"),
+        F.struct("t_us", "event_norm", "itemid", "categoryid").alias("klast"),
     )
     wv = _visitor_slices_window()
     ws = Window.partitionBy("visitorid", "session_id").orderBy("chunk")
@@ -276,12 +283,15 @@ def _session_attributes(kept: DataFrame, stats: DataFrame) -> DataFrame:
         .groupBy("visitorid", "session_id", "categoryid")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    # most frequent non-null category, smallest on ties
-    dominant = cat_counts.groupBy("visitorid", "session_id").agg(
-        F.min(F.struct((-F.col("c")).alias("neg"), F.col("categoryid"))).alias("d")
-    ).select("visitorid", "session_id", F.col("d.categoryid").alias("dominant_session_categoryid"))
-    first_buy = stats.groupBy("visitorid").agg(F.min("first_purchase.t_us").alias("visitor_first_purchase_t"))
-    has_p = F.col("first_purchase").isNotNull()
+    # most frequent non-null category, smallest on ties (one row per session and category)
+    rank = F.row_number().over(
+        Window.partitionBy("visitorid", "session_id").orderBy(F.desc("c"), F.asc("categoryid"))
+    )
+    dominant = cat_counts.withColumn("r", rank).where(F.col("r") == 1).select(
+        "visitorid", "session_id", F.col("categoryid").alias("dominant_session_categoryid")
+    )
+    first_buy = stats.groupBy("visitorid").agg(F.min("fp_t").alias("visitor_first_purchase_t"))
+    has_p = F.col("fp_t").isNotNull()
     return (
         stats.join(kept_n, ["visitorid", "session_id"])
         .join(dominant, ["visitorid", "session_id"], "left")
