@@ -178,7 +178,7 @@ def session_bounds(enriched: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFram
     )
 
 
-def _kept_states(enriched: DataFrame, cfg: FunnelConfig):
+def _kept_states(enriched: DataFrame, cfg: FunnelConfig, ev: DataFrame | None = None):
     """Events of kept sessions after collapsing runs and cutting after the first purchase.
 
     Returns (kept events, session stats). Collapsing compares states only; the
@@ -186,7 +186,8 @@ def _kept_states(enriched: DataFrame, cfg: FunnelConfig):
     purchase at the same instant directly follows it in event order and is
     collapsed, so cutting at the first purchase's time is exact.
     """
-    ev = sliced_events(enriched, cfg)
+    if ev is None:
+        ev = sliced_events(enriched, cfg)
     slices = slice_sessions(ev, cfg)
     stats = session_stats(slices).where(F.col("event_count") >= cfg.min_events)
     slice_info = slices.select("visitorid", "chunk", "session_id", "starts_session", "prev_prio").join(
@@ -205,19 +206,23 @@ def _kept_states(enriched: DataFrame, cfg: FunnelConfig):
     return kept, stats
 
 
-def _kept_positions(kept: DataFrame, attrs: DataFrame | None = None) -> DataFrame:
-    """Position of each kept event within its session and its kept neighbours.
-
-    With ``attrs`` (one row per session) the session attributes are attached
-    through the per-slice summary, so the event side is joined on
-    (visitorid, chunk) only and keeps its partitioning.
-    """
+def _kept_window(kept: DataFrame) -> DataFrame:
+    """In-slice position of each kept event, its kept predecessor and whether one follows."""
     w = _slice_window()
-    k = (
+    return (
         kept.withColumn("krn", F.row_number().over(w))
         .withColumn("kprev_in", F.lag(F.struct("t_us", "event_norm", "itemid", "categoryid")).over(w))
         .withColumn("has_next_in", F.lead("t_us").over(w).isNotNull())
     )
+
+
+def _kept_positions(k: DataFrame, attrs: DataFrame | None = None) -> DataFrame:
+    """Position of each kept event within its session and its kept neighbours across slices.
+
+    ``k`` is the output of _kept_window. With ``attrs`` (one row per session)
+    the session attributes are attached through the per-slice summary, so the
+    event side is joined on (visitorid, chunk) only and keeps its partitioning.
+    """
     # the last kept event of each slice, read off the window (no aggregation)
     ks = k.where(~F.col("has_next_in")).select(
         "visitorid",
@@ -263,7 +268,7 @@ def _kept_positions(kept: DataFrame, attrs: DataFrame | None = None) -> DataFram
 def collapsed_states(enriched: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFrame:
     """First event of each run of equal states in kept sessions, cut after the first purchase."""
     kept, _ = _kept_states(enriched, cfg)
-    k = _kept_positions(kept)
+    k = _kept_positions(_kept_window(kept))
     return k.select(
         "visitorid",
         F.col("session_id").cast("bigint").alias("session_id"),
@@ -319,7 +324,8 @@ def journeys(enriched: DataFrame, cfg: FunnelConfig = DEFAULT, check: bool = Tru
     negative or missing delta.
     """
     kept, stats = _kept_states(enriched, cfg)
-    k = _kept_positions(kept, _session_attributes(kept, stats))
+    kw = _kept_window(kept)
+    k = _kept_positions(kw, _session_attributes(kw, stats))
     prev = F.col("prev")
     incoming = F.struct(
         F.col("pos").alias("step"),
