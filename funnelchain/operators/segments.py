@@ -28,8 +28,9 @@ def dominant_category(journeys: DataFrame, keys=SESSION, name: str = "dominant_c
         .groupBy(*keys, "to_categoryid")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    best = counts.groupBy(*keys).agg(F.min(F.struct((-F.col("c")).alias("neg"), "to_categoryid")).alias("b"))
-    return best.select(*keys, F.col("b.to_categoryid").alias(name))
+    # one row per group and category reaches this window
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("c"), F.asc("to_categoryid")))
+    return counts.withColumn("r", rank).where(F.col("r") == 1).select(*keys, F.col("to_categoryid").alias(name))
 
 
 def session_rollup(journeys: DataFrame, purchase_flag: str = "edges") -> DataFrame:

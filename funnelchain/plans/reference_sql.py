@@ -616,3 +616,77 @@ BY_QUERY = {
     "model_from_stored_journeys": MODEL_FROM_STORED_JOURNEYS,
     "stored_journeys_qc": STORED_JOURNEYS_QC,
 }
+
+
+OUTCOME_TIME_AND_STEPS = (
+    _with(CLEAN_CTES, session_ctes())
+    + """, oedges AS (SELECT *, CASE WHEN has_purchase_in_session THEN 'PURCHASE' ELSE 'DROP' END AS outcome
+            FROM journeys),"""
+    + chain_ctes("oedges", "outcome").strip()
+    + """, ohm AS (SELECT outcome, from_state AS state, avg(delta_seconds) AS mean FROM oedges GROUP BY ALL),
+ohold AS (
+  SELECT outcome, state,
+         CASE WHEN mean > 0 THEN mean
+              WHEN count(mean) OVER w > 0 THEN avg(CASE WHEN mean > 0 THEN mean END) OVER w ELSE 1.0 END AS h
+  FROM ohm WINDOW w AS (PARTITION BY outcome)
+),
+otau AS (
+  SELECT outcome, coalesce(max(h) FILTER (WHERE state = 'START'), 0) AS t_s,
+         coalesce(max(h) FILTER (WHERE state = 'VIEW'), 0) AS t_v,
+         coalesce(max(h) FILTER (WHERE state = 'ADD_TO_CART'), 0) AS t_a
+  FROM ohold GROUP BY ALL
+)
+SELECT s.outcome, s.state, s.expected_steps, s.n_ss * t.t_s + s.n_sv * t.t_v + s.n_sa * t.t_a AS expected_time_seconds
+FROM sol s JOIN otau t USING (outcome)"""
+)
+
+ALL_CATEGORY_ABSORPTION = (
+    _with(CLEAN_CTES, session_ctes())
+    + _ROLLUP
+    + """, catedges AS (
+  SELECT j.*, r.dominant_categoryid AS categoryid FROM journeys j JOIN roll r USING (visitorid, session_id)
+  WHERE r.dominant_categoryid IS NOT NULL
+),"""
+    + chain_ctes("catedges", "categoryid").strip()
+    + """, ncat AS (SELECT dominant_categoryid AS categoryid, count(*) AS sessions FROM roll
+          WHERE dominant_categoryid IS NOT NULL GROUP BY ALL)
+SELECT s.categoryid, s.state, n.sessions, s.purchase_prob, s.drop_prob FROM sol s JOIN ncat n USING (categoryid)"""
+)
+
+ITEM_FULL_CHAIN_ABSORPTION = (
+    _IT
+    + """, itemedges AS (
+  SELECT b.itemid, j.from_state, j.to_state FROM bridge b JOIN journeys j USING (visitorid, session_id)
+  WHERE b.itemid IN (SELECT itemid FROM supported)
+),"""
+    + chain_ctes("itemedges", "itemid").strip()
+    + "\nSELECT itemid, state, purchase_prob, drop_prob, expected_steps FROM sol"
+)
+
+SEGMENT_TRANSITION_MATRICES = (
+    _with(CLEAN_CTES, session_ctes())
+    + _ROLLUP
+    + """, sc AS (SELECT segmentation, segment, from_state, to_state, count(*) AS n FROM segedges GROUP BY ALL),
+slab AS (SELECT segmentation, segment, from_state AS s FROM sc UNION SELECT segmentation, segment, to_state FROM sc),
+sgrid AS (
+  SELECT a.segmentation, a.segment, a.s AS from_state, b.s AS to_state
+  FROM slab a JOIN slab b ON a.segmentation = b.segmentation AND a.segment = b.segment
+),
+sm AS (
+  SELECT g.*, coalesce(c.n, 0) AS count FROM sgrid g
+  LEFT JOIN sc c USING (segmentation, segment, from_state, to_state)
+)
+SELECT segmentation, segment, from_state, to_state, count,
+  CASE WHEN from_state IN ('PURCHASE', 'DROP') THEN CASE WHEN from_state = to_state THEN 1.0 ELSE 0.0 END
+       ELSE count / sum(count) OVER (PARTITION BY segmentation, segment, from_state) END AS prob
+FROM sm"""
+)
+
+BY_QUERY.update(
+    {
+        "outcome_time_and_steps": OUTCOME_TIME_AND_STEPS,
+        "all_category_absorption": ALL_CATEGORY_ABSORPTION,
+        "item_full_chain_absorption": ITEM_FULL_CHAIN_ABSORPTION,
+        "segment_transition_matrices": SEGMENT_TRANSITION_MATRICES,
+    }
+)
