@@ -33,6 +33,11 @@ _US = 1_000_000.0
 _ORDER = ("t_us", "prio", "itemid")
 
 
+def _same(df: DataFrame) -> DataFrame:
+    """No staging: the plan is left whole for the optimizer."""
+    return df
+
+
 def _state_of_prio(prio):
     """Observed state of a tie-break rank (inverse of state_priority)."""
     return F.when(prio == 0, F.lit("VIEW")).when(prio == 1, F.lit("ADD_TO_CART")).when(prio == 2, F.lit("PURCHASE"))
@@ -110,9 +115,9 @@ def session_stats(slices: DataFrame) -> DataFrame:
     )
 
 
-def sessionized_events(enriched: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+def sessionized_events(enriched: DataFrame, cfg: FunnelConfig = DEFAULT, stage=_same) -> DataFrame:
     """Every clean event with its position, previous event, gap and session number."""
-    ev = sliced_events(enriched, cfg)
+    ev = stage(sliced_events(enriched, cfg))
     slices = slice_sessions(ev, cfg).select(
         "visitorid", "chunk", "session_id", "starts_session", "prev_last_t", "prev_prio", "events_before"
     )
@@ -137,9 +142,9 @@ def sessionized_events(enriched: DataFrame, cfg: FunnelConfig = DEFAULT) -> Data
     )
 
 
-def event_gaps(enriched: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+def event_gaps(enriched: DataFrame, cfg: FunnelConfig = DEFAULT, stage=_same) -> DataFrame:
     """Each clean event with its per-visitor position and the time since the previous one."""
-    s = sessionized_events(enriched, cfg)
+    s = sessionized_events(enriched, cfg, stage)
     return s.select(
         "visitorid",
         F.col("seq").cast("bigint").alias("seq"),
@@ -151,9 +156,9 @@ def event_gaps(enriched: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFrame:
     )
 
 
-def session_ids(enriched: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+def session_ids(enriched: DataFrame, cfg: FunnelConfig = DEFAULT, stage=_same) -> DataFrame:
     """Each clean event with its inactivity-session number within the visitor."""
-    s = sessionized_events(enriched, cfg)
+    s = sessionized_events(enriched, cfg, stage)
     return s.select(
         "visitorid",
         F.col("seq").cast("bigint").alias("seq"),
@@ -164,9 +169,9 @@ def session_ids(enriched: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFrame:
     )
 
 
-def session_bounds(enriched: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+def session_bounds(enriched: DataFrame, cfg: FunnelConfig = DEFAULT, stage=_same) -> DataFrame:
     """One row per kept session (at least min_events events): size, bounds, purchase flag."""
-    ev = sliced_events(enriched, cfg)
+    ev = stage(sliced_events(enriched, cfg))
     stats = session_stats(slice_sessions(ev, cfg))
     return stats.where(F.col("event_count") >= cfg.min_events).select(
         "visitorid",
@@ -178,17 +183,17 @@ def session_bounds(enriched: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFram
     )
 
 
-def _kept_states(enriched: DataFrame, cfg: FunnelConfig, ev: DataFrame | None = None):
+def _kept_states(enriched: DataFrame, cfg: FunnelConfig, stage=_same):
     """Events of kept sessions after collapsing runs and cutting after the first purchase.
 
     Returns (kept events, session stats). Collapsing compares states only; the
     first purchase of a session always survives collapsing, and any other
     purchase at the same instant directly follows it in event order and is
-    collapsed, so cutting at the first purchase's time is exact.
+    collapsed, so cutting at the first purchase's time is exact. ``stage`` is
+    applied to the sliced events and to the per-slice summary (see journeys).
     """
-    if ev is None:
-        ev = sliced_events(enriched, cfg)
-    slices = slice_sessions(ev, cfg)
+    ev = stage(sliced_events(enriched, cfg))
+    slices = stage(slice_sessions(ev, cfg))
     stats = session_stats(slices).where(F.col("event_count") >= cfg.min_events)
     slice_info = slices.select("visitorid", "chunk", "session_id", "starts_session", "prev_prio").join(
         stats, ["visitorid", "session_id"]
@@ -265,10 +270,10 @@ def _kept_positions(k: DataFrame, attrs: DataFrame | None = None) -> DataFrame:
     )
 
 
-def collapsed_states(enriched: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFrame:
+def collapsed_states(enriched: DataFrame, cfg: FunnelConfig = DEFAULT, stage=_same) -> DataFrame:
     """First event of each run of equal states in kept sessions, cut after the first purchase."""
-    kept, _ = _kept_states(enriched, cfg)
-    k = _kept_positions(_kept_window(kept))
+    kept, _ = _kept_states(enriched, cfg, stage)
+    k = _kept_positions(stage(_kept_window(kept)))
     return k.select(
         "visitorid",
         F.col("session_id").cast("bigint").alias("session_id"),
@@ -314,7 +319,7 @@ def _session_attributes(kept: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def journeys(enriched: DataFrame, cfg: FunnelConfig = DEFAULT, check: bool = True) -> DataFrame:
+def journeys(enriched: DataFrame, cfg: FunnelConfig = DEFAULT, check: bool = True, stage=_same) -> DataFrame:
     """START/DROP-bounded state transitions of every kept session, with session attributes.
 
     Edges, numbered by ``step`` from 1: START to the first state (both ends at
@@ -322,9 +327,15 @@ def journeys(enriched: DataFrame, cfg: FunnelConfig = DEFAULT, check: bool = Tru
     a purchase, the last state to DROP stamped with that run's first event.
     With ``check`` the job fails on an edge leaving an absorbing state or a
     negative or missing delta.
+
+    The plan reads the sliced events, the per-slice summary and the kept-event
+    window several times each. ``stage`` (such as a reliable checkpoint) is
+    applied to those three, so the raw scan, the enrichment join and the event
+    shuffle run once; a checkpoint also keeps the (visitorid, chunk) hash
+    partitioning, so the later event-level windows and joins add no shuffle.
     """
-    kept, stats = _kept_states(enriched, cfg)
-    kw = _kept_window(kept)
+    kept, stats = _kept_states(enriched, cfg, stage)
+    kw = stage(_kept_window(kept))
     k = _kept_positions(kw, _session_attributes(kw, stats))
     prev = F.col("prev")
     incoming = F.struct(

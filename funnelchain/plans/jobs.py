@@ -68,25 +68,25 @@ def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean event's position in its visitor's order and the seconds since the previous event."""
     ws = _ws(spark, data_dir)
-    return sessions.event_gaps(ws.enriched, ws.cfg)
+    return sessions.event_gaps(ws.enriched, ws.cfg, stage=ws.stage)
 
 
 def session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean event's 30-minute inactivity session within its visitor."""
     ws = _ws(spark, data_dir)
-    return sessions.session_ids(ws.enriched, ws.cfg)
+    return sessions.session_ids(ws.enriched, ws.cfg, stage=ws.stage)
 
 
 def session_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept sessions (at least two events) with size, time bounds and purchase flag."""
     ws = _ws(spark, data_dir)
-    return sessions.session_bounds(ws.enriched, ws.cfg)
+    return sessions.session_bounds(ws.enriched, ws.cfg, stage=ws.stage)
 
 
 def collapsed_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """First event of each run of equal states in kept sessions, cut after the first purchase."""
     ws = _ws(spark, data_dir)
-    return sessions.collapsed_states(ws.enriched, ws.cfg)
+    return sessions.collapsed_states(ws.enriched, ws.cfg, stage=ws.stage)
 
 
 def journeys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def journeys(spark: SparkSession, data_dir: str) -> DataFrame:
 def journey_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of edges leaving an absorbing state and of bad deltas; the job fails unless both are 0."""
     ws = _ws(spark, data_dir, materialize=False)
-    built = sessions.journeys(ws.enriched, ws.cfg, check=False)
+    built = sessions.journeys(ws.enriched, ws.cfg, check=False, stage=ws.stage)
     return quality.enforce_invariants(quality.journey_invariants(built))
 
 
@@ -376,7 +376,7 @@ def gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = sinks.materialize_parquet(ws.enriched, ws.path("enriched_events"))
     out = None
     for gap in GAPS_MINUTES:
-        j = sessions.journeys(enriched, ws.cfg.with_(gap_minutes=gap), check=False)
+        j = sessions.journeys(enriched, ws.cfg.with_(gap_minutes=gap), check=False, stage=ws.stage)
         s = analytics.conversion_summary(analytics.sessions_of(j), [])
         row = s.select(
             F.lit(gap).cast("int").alias("gap_minutes"), "sessions", "edges", "purchase_prob", "expected_steps"

@@ -46,6 +46,16 @@ class Workspace:
         self._journeys_source = journeys_source
         self.materialize = materialize
 
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Keep an intermediate table that a plan reads several times.
+
+        It is written once as Parquet in the run folder and read back, so the
+        plan above it runs once and a lost executor re-reads the written files
+        instead of recomputing them.
+        """
+        self._staged = getattr(self, "_staged", 0) + 1
+        return sinks.materialize_parquet(df, self.path(f"_staged/{self._staged}"), reuse=False)
+
     @cached_property
     def out_dir(self) -> str:
         return self._out_dir or storage.new_run_dir(self.spark, "run")
@@ -83,7 +93,7 @@ class Workspace:
     def journeys(self) -> DataFrame:
         if self._journeys_source is not None:
             return self._journeys_source
-        built = sessions.journeys(self.enriched, self.cfg)
+        built = sessions.journeys(self.enriched, self.cfg, stage=self.stage)
         if not self.materialize:
             return built
         return sinks.materialize_parquet(built, self.path("journeys"))

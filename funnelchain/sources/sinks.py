@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelchain.sources import storage
+
 
 def _has_success(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -34,6 +36,17 @@ def materialize_parquet(df: DataFrame, path: str, reuse: bool = True) -> DataFra
     return spark.read.parquet(path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """df computed once and saved in the shared checkpoint folder.
+
+    A reliable checkpoint cuts the lineage (a lost executor re-reads the saved
+    partitions instead of recomputing them) and keeps df's output partitioning
+    and ordering, so operators keyed like df need no new shuffle.
+    """
+    storage.shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def write_json_report(df: DataFrame, path: str) -> str:
     """A small report (one or a few rows) as one JSON document."""
     df.coalesce(1).write.mode("overwrite").json(path)
