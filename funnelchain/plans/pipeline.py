@@ -25,8 +25,12 @@ def global_report(spark: SparkSession, data_dir: str, cfg: FunnelConfig | None =
 
 
 def run(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: FunnelConfig | None = None) -> Workspace:
-    """Run all steps into ``out_dir`` and return the workspace whose tables read the written outputs."""
-    ws = Workspace(spark, data_dir, cfg, out_dir=out_dir)
+    """Run all steps into ``out_dir`` and return the workspace whose tables read the written outputs.
+
+    Every step runs from the raw inputs, journeys included: a shared journeys
+    build is not reused here.
+    """
+    ws = Workspace(spark, data_dir, cfg, out_dir=out_dir, share_journeys=False)
     # each written table replaces the lazily built one, so later steps read it
     ws.__dict__["item_category"] = sinks.materialize_parquet(ws.item_category, ws.path("item_category"))
     ws.__dict__["enriched"] = sinks.materialize_parquet(ws.enriched, ws.path("enriched_events"))

@@ -6,6 +6,12 @@ them without repeating code. Journeys are written once to the run folder
 under the shared checkpoint location and read back: downstream jobs reuse
 them several times, and the written table cuts a long lineage so a lost
 executor never forces sessionization to be recomputed.
+
+Journeys are also a shared table: they are stored under a folder keyed by a
+fingerprint of the input files and the parameters, and any later job over
+the same inputs and parameters reads that build instead of sessionizing the
+raw events again (as the batch pipeline's modelling steps read the journeys
+that its preparation step wrote).
 """
 
 from __future__ import annotations
@@ -28,6 +34,8 @@ class Workspace:
     ``out_dir`` is where written tables go; by default a new folder under the
     session's shared checkpoint location. ``journeys_source`` replaces the
     journeys built from raw events by a given DataFrame (a stored file).
+    With ``share_journeys`` (the default unless ``out_dir`` is given) a
+    completed journeys build of the same inputs and parameters is reused.
     """
 
     def __init__(
@@ -38,6 +46,7 @@ class Workspace:
         out_dir: str | None = None,
         journeys_source: DataFrame | None = None,
         materialize: bool = True,
+        share_journeys: bool | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
@@ -45,6 +54,7 @@ class Workspace:
         self._out_dir = out_dir
         self._journeys_source = journeys_source
         self.materialize = materialize
+        self.share_journeys = out_dir is None if share_journeys is None else share_journeys
 
     def stage(self, df: DataFrame) -> DataFrame:
         """Keep an intermediate table that a plan reads several times.
@@ -93,10 +103,25 @@ class Workspace:
     def journeys(self) -> DataFrame:
         if self._journeys_source is not None:
             return self._journeys_source
-        built = sessions.journeys(self.enriched, self.cfg, stage=self.stage)
         if not self.materialize:
-            return built
-        return sinks.materialize_parquet(built, self.path("journeys"))
+            return sessions.journeys(self.enriched, self.cfg, stage=self.stage)
+        if self.share_journeys:
+            return sinks.shared_build(self.spark, self.journeys_dir, self._build_journeys)
+        return sinks.materialize_parquet(self._build_journeys(), self.path("journeys"))
+
+    def _build_journeys(self) -> DataFrame:
+        return sessions.journeys(self.enriched, self.cfg, stage=self.stage)
+
+    # inputs that journeys are built from, and the version of the journeys format
+    JOURNEY_INPUTS = ("web_events", *tables.PROPERTY_FILES)
+    JOURNEYS_FORMAT = "journeys-1"
+
+    @property
+    def journeys_dir(self) -> str:
+        """Shared folder of journeys builds for these input files and parameters."""
+        paths = [tables.table_path(self.data_dir, n) for n in self.JOURNEY_INPUTS]
+        version = storage.input_version(self.spark, paths)
+        return storage.shared_table_dir(self.spark, "journeys", self.JOURNEYS_FORMAT, version, repr(self.cfg))
 
     # ---- global chain ----------------------------------------------------------
     @cached_property

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +39,30 @@ def materialize_parquet(df: DataFrame, path: str, reuse: bool = True) -> DataFra
     return spark.read.parquet(path)
 
 
+def completed_builds(spark: SparkSession, folder: str) -> list[str]:
+    """Sub-folders of ``folder`` whose write completed (they hold _SUCCESS), sorted by name."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*/_SUCCESS")
+    found = pattern.getFileSystem(conf).globStatus(pattern) or []
+    return sorted(st.getPath().getParent().toString() for st in found)
+
+
+def shared_build(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Read a completed build of a table from ``folder``, or build and write a new one.
+
+    Each build goes to its own new sub-folder, so jobs running at the same
+    time never write into one another's files; any completed build is a valid
+    answer, and the first by name is read.
+    """
+    done = completed_builds(spark, folder)
+    if not done:
+        path = f"{folder.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+        write_parquet(build(), path)
+        done = [path]
+    return spark.read.parquet(done[0])
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """df computed once and saved in the shared checkpoint folder.
 
