@@ -172,18 +172,23 @@ def outcome_cells(cells: DataFrame, keys) -> DataFrame:
     )
 
 
-def outcome_time_and_steps(ocells: DataFrame, keys) -> DataFrame:
+def outcome_time_and_steps(ocells: DataFrame, keys, stage=None) -> DataFrame:
     """Expected steps and seconds per (keys, outcome, transient state) of outcome-only chains.
 
     Each outcome chain has its outcome as the only absorbing state; holding
     times come from that chain's own edges. A chain that cannot be solved
-    fails the job.
+    fails the job. ``stage`` keeps the cells and the solution, which both
+    results read, so the reduction and the grouped solve run once.
     """
     keys = list(keys)
     ck = [*keys, "outcome"]
+    if stage is not None:
+        ocells = stage(ocells)
     with_abs = ocells.withColumn("absorbing", F.array("outcome"))
     matrix = markov.transition_matrix_per_chain(with_abs, ck)
     sol = markov.solve_chains(matrix, ck, absorbing_col="absorbing")
+    if stage is not None:
+        sol = stage(sol)
     hold = markov.holding_times_from_counts(ocells, ck)
     steps = markov.expected_steps(sol, ck)
     times = markov.expected_time(sol, hold, ck)

@@ -61,23 +61,27 @@ def _segment_tables(ws):
     absorb = markov.absorption_probabilities(ws.seg_solution, SEG_KEYS).select(
         *SEG_KEYS, "state", F.col("drop_prob").alias("DROP"), F.col("purchase_prob").alias("PURCHASE")
     )
+    outcomes = ws.stage(ws.seg_outcomes)
     times = segments.side_by_side(
-        ws.seg_outcomes,
+        outcomes,
         SEG_KEYS,
         "expected_time_seconds",
         ("expected_time_seconds_PURCHASE", "expected_time_seconds_DROP"),
     )
     steps = segments.side_by_side(
-        ws.seg_outcomes, SEG_KEYS, "expected_steps", ("expected_steps_PURCHASE", "expected_steps_DROP")
+        outcomes, SEG_KEYS, "expected_steps", ("expected_steps_PURCHASE", "expected_steps_DROP")
     )
     return absorb, times, steps
 
 
 def _item_tables(ws):
-    metrics = ws.item_metrics()
+    # per-item tables are read by several reports: each is computed once
+    metrics = ws.stage(ws.item_metrics())
     top = items.top_item_set(items.top_items(metrics, ws.cfg.top_items))
     absorb = metrics.join(F.broadcast(top), "itemid", "left_semi")
-    outcomes = ws.item_outcomes().join(F.broadcast(top), "itemid", "left_semi").withColumn("state", F.lit("START"))
+    outcomes = ws.stage(
+        ws.item_outcomes().join(F.broadcast(top), "itemid", "left_semi").withColumn("state", F.lit("START"))
+    )
     times = segments.side_by_side(
         outcomes, ["itemid"], "expected_time_seconds", ("expected_time_seconds_PURCHASE", "expected_time_seconds_DROP")
     ).drop("state")

@@ -126,7 +126,8 @@ class Workspace:
     # ---- global chain ----------------------------------------------------------
     @cached_property
     def counts(self) -> DataFrame:
-        return markov.transition_counts(self.journeys)
+        # a few cells, read by the matrix, the holding times and the labels
+        return self.stage(markov.transition_counts(self.journeys))
 
     @cached_property
     def matrix(self) -> DataFrame:
@@ -134,7 +135,8 @@ class Workspace:
 
     @cached_property
     def solution(self) -> DataFrame:
-        return markov.solve_chains(self.matrix, (), self.cfg.absorbing)
+        # read by several reports; the grouped solve runs once
+        return self.stage(markov.solve_chains(self.matrix, (), self.cfg.absorbing))
 
     @cached_property
     def holding(self) -> DataFrame:
@@ -152,7 +154,8 @@ class Workspace:
 
     @cached_property
     def rollup(self) -> DataFrame:
-        return segments.session_rollup(self.journeys, self.purchase_flag)
+        # read by the visitor metrics, the top categories and the labels
+        return self.stage(segments.session_rollup(self.journeys, self.purchase_flag))
 
     @cached_property
     def user_metrics(self) -> DataFrame:
@@ -168,7 +171,8 @@ class Workspace:
 
     @cached_property
     def seg_cells(self) -> DataFrame:
-        return segments.segment_cells(self.journeys, self.labels, self.row_level_repeat)
+        # edges reduced to cells per segment: small, read by every segment chain
+        return self.stage(segments.segment_cells(self.journeys, self.labels, self.row_level_repeat))
 
     @cached_property
     def seg_matrix(self) -> DataFrame:
@@ -176,11 +180,13 @@ class Workspace:
 
     @cached_property
     def seg_solution(self) -> DataFrame:
-        return markov.solve_chains(self.seg_matrix, SEG_KEYS, self.cfg.absorbing)
+        return self.stage(markov.solve_chains(self.seg_matrix, SEG_KEYS, self.cfg.absorbing))
 
     @cached_property
     def seg_outcomes(self) -> DataFrame:
-        return segments.outcome_time_and_steps(segments.outcome_cells(self.seg_cells, SEG_KEYS), SEG_KEYS)
+        return segments.outcome_time_and_steps(
+            segments.outcome_cells(self.seg_cells, SEG_KEYS), SEG_KEYS, stage=self.stage
+        )
 
     # ---- items -------------------------------------------------------------------
     @cached_property
@@ -213,7 +219,7 @@ class Workspace:
         """Steps and seconds per outcome-only global chain."""
         cells = markov.transition_counts(self.journeys, ["has_purchase_in_session"])
         oc = segments.outcome_cells(cells, [])
-        return segments.outcome_time_and_steps(oc, [])
+        return segments.outcome_time_and_steps(oc, [], stage=self.stage)
 
 
 OUTCOME_COLUMNS = {PURCHASE: "purchase", DROP: "drop"}
