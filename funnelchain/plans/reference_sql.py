@@ -331,9 +331,9 @@ GLOBAL_EXPECTED_TIME = (
 SELECT s.state, s.n_ss * t_s + s.n_sv * t_v + s.n_sa * t_a AS expected_time_seconds FROM sol s, tau"""
 )
 
-_ROLLUP = """, rollup AS (
+_ROLLUP_TEMPLATE = """, rollup AS (
   SELECT j.visitorid, j.session_id, min(j.session_start_ts) AS session_start_ts,
-         bool_or(j.to_state = 'PURCHASE') AS has_purchase, count(*) AS edges
+         {purchase_flag} AS has_purchase, count(*) AS edges
   FROM journeys j GROUP BY ALL
 ),
 rcat AS (
@@ -375,6 +375,14 @@ segedges AS (
   SELECT j.*, 'new_repeat' AS segmentation, CASE WHEN j.is_repeat THEN 'repeat' ELSE 'new' END AS segment FROM journeys j
   UNION ALL SELECT j.*, l.segmentation, l.segment FROM journeys j JOIN seglab l USING (visitorid, session_id)
 )"""
+
+
+def rollup_ctes(purchase_flag: str = "bool_or(j.to_state = 'PURCHASE')") -> str:
+    """Session rollup, visitor metrics, top categories and segment-labelled edges over ``journeys``."""
+    return _ROLLUP_TEMPLATE.format(purchase_flag=purchase_flag)
+
+
+_ROLLUP = rollup_ctes()
 _SEG = _with(CLEAN_CTES, session_ctes()) + _ROLLUP
 
 SESSION_ROLLUP = (
@@ -437,7 +445,7 @@ SEGMENT_EXPECTED_TIME = (
 FROM ores GROUP BY ALL"""
 )
 
-_ITEMS = """, bridge AS (
+_ITEMS_TEMPLATE = """, bridge AS (
   SELECT DISTINCT itemid, visitorid, session_id FROM (
     SELECT from_itemid AS itemid, visitorid, session_id FROM journeys
     UNION ALL SELECT to_itemid, visitorid, session_id FROM journeys
@@ -445,8 +453,8 @@ _ITEMS = """, bridge AS (
 ),
 per_item AS (SELECT itemid, count(*) AS sessions FROM bridge GROUP BY itemid),
 supported AS (
-  SELECT itemid, sessions, (SELECT count(*) FROM per_item WHERE sessions < 50) AS skipped_items
-  FROM per_item WHERE sessions >= 50
+  SELECT itemid, sessions, (SELECT count(*) FROM per_item WHERE sessions < {min_sessions}) AS skipped_items
+  FROM per_item WHERE sessions >= {min_sessions}
 ),
 sflag AS (
   SELECT visitorid, session_id, bool_or(to_state = 'PURCHASE') AS hp, bool_or(has_purchase_in_session) AS hpc,
@@ -485,6 +493,14 @@ iout AS (
   FROM ihold h JOIN (SELECT itemid, outcome, count(*) AS sessions FROM isess GROUP BY ALL) n USING (itemid, outcome)
   GROUP BY h.itemid, h.outcome, n.sessions
 )"""
+
+
+def item_ctes(min_sessions: int = 50) -> str:
+    """Item bridge, supported items, start metrics, rankings and outcome chains over ``journeys``."""
+    return _ITEMS_TEMPLATE.format(min_sessions=min_sessions)
+
+
+_ITEMS = item_ctes()
 _IT = _with(CLEAN_CTES, session_ctes()) + _ITEMS
 
 ITEM_SESSIONS = _IT + "SELECT * FROM bridge"
@@ -551,6 +567,20 @@ sj AS (SELECT * FROM stored_journeys)"""
 MODEL_FROM_STORED_JOURNEYS = (
     _with(_STORED_CTES, chain_ctes("sj")) + "SELECT state, purchase_prob, drop_prob, expected_steps FROM sol"
 )
+_STORED_AS_JOURNEYS = "WITH journeys AS (SELECT * FROM stored_journeys)"
+STORED_MIN_ITEM_SESSIONS = 3
+STORED_JOURNEYS_ITEM_REPORT = (
+    _STORED_AS_JOURNEYS
+    + item_ctes(STORED_MIN_ITEM_SESSIONS)
+    + "\nSELECT itemid, sessions, purchase_prob, drop_prob FROM imetrics WHERE itemid IN (SELECT itemid FROM topset)"
+)
+STORED_JOURNEYS_SEGMENT_ABSORPTION = (
+    _STORED_AS_JOURNEYS
+    + rollup_ctes("coalesce(bool_or(j.has_purchase_in_session), false)")
+    + ","
+    + chain_ctes("segedges", "segmentation, segment").strip()
+    + "\nSELECT segmentation, segment, state, purchase_prob, drop_prob FROM sol"
+)
 STORED_JOURNEYS_QC = """WITH sj AS (
   SELECT *, TRY_CAST(regexp_replace(from_ts, 'Z$', '+00:00') AS TIMESTAMPTZ) AS f_ts,
             TRY_CAST(regexp_replace(to_ts, 'Z$', '+00:00') AS TIMESTAMPTZ) AS t_ts FROM stored_journeys
@@ -615,6 +645,8 @@ BY_QUERY = {
     "gap_sensitivity": GAP_SENSITIVITY,
     "model_from_stored_journeys": MODEL_FROM_STORED_JOURNEYS,
     "stored_journeys_qc": STORED_JOURNEYS_QC,
+    "stored_journeys_item_report": STORED_JOURNEYS_ITEM_REPORT,
+    "stored_journeys_segment_absorption": STORED_JOURNEYS_SEGMENT_ABSORPTION,
 }
 
 
