@@ -49,6 +49,40 @@ def write_single_csv(df: DataFrame, path: str, order_by) -> str:
     return path
 
 
+def write_csv_per_value(df: DataFrame, column: str, paths: dict, order_by) -> list[str]:
+    """Write one header CSV file per value of ``column`` (to ``paths[value]``) in one Spark job.
+
+    The table is small: it is written once, partitioned by ``column``, and each
+    value's single part file is moved to its report path. A value with no rows
+    still gets its (header-only) file.
+    """
+    spark = df.sparkSession
+    todo = {v: p for v, p in paths.items() if not _fs(spark, p)[0].exists(_fs(spark, p)[1])}
+    if todo:
+        staging = f"{next(iter(todo.values()))}.by_{column}"
+        (
+            df.where(F.col(column).isin(list(todo)))
+            .coalesce(1)
+            .sortWithinPartitions(column, *order_by)
+            .write.mode("overwrite")
+            .option("header", True)
+            .partitionBy(column)
+            .csv(staging)
+        )
+        fs, src_dir, jvm = _fs(spark, staging)
+        for value, path in todo.items():
+            sub = jvm.org.apache.hadoop.fs.Path(f"{staging}/{column}={value}")
+            parts = [st.getPath() for st in fs.listStatus(sub) if st.getPath().getName().startswith("part-")] if fs.exists(sub) else []
+            if parts:
+                target = jvm.org.apache.hadoop.fs.Path(path)
+                fs.mkdirs(target.getParent())
+                fs.rename(parts[0], target)
+            else:
+                write_single_csv(df.where(F.col(column) == value).drop(column), path, order_by)
+        fs.delete(src_dir, True)
+    return list(paths.values())
+
+
 def _global_tables(ws):
     absorb = ws.absorption().select(
         F.col("state").alias(""), F.col("drop_prob").alias("DROP"), F.col("purchase_prob").alias("PURCHASE")
@@ -105,9 +139,8 @@ def write_reports(ws, folder: str) -> list[str]:
     ):
         # the report is computed once into a small table; each segmentation's file is a slice of it
         table = sinks.materialize_parquet(table, f"{folder}/_tables/segments_{name}")
-        for seg in SEGMENTATIONS:
-            part = table.where(F.col("segmentation") == seg).drop("segmentation")
-            written.append(write_single_csv(part, f"{folder}/segments/{seg}/{name}.csv", ["segment", "state"]))
+        paths = {seg: f"{folder}/segments/{seg}/{name}.csv" for seg in SEGMENTATIONS}
+        written.extend(write_csv_per_value(table, "segmentation", paths, ["segment", "state"]))
     i_abs, i_time, i_steps = _item_tables(ws)
     written.append(write_single_csv(i_abs, f"{folder}/items/absorption_probabilities.csv", ["itemid"]))
     written.append(write_single_csv(i_time, f"{folder}/items/expected_time_to_absorption.csv", ["itemid"]))
