@@ -55,6 +55,7 @@ class Workspace:
         self._journeys_source = journeys_source
         self.materialize = materialize
         self.share_journeys = out_dir is None if share_journeys is None else share_journeys
+        self._staged_paths: list[str] = []
 
     def stage(self, df: DataFrame) -> DataFrame:
         """Keep an intermediate table that a plan reads several times.
@@ -63,8 +64,8 @@ class Workspace:
         plan above it runs once and a lost executor re-reads the written files
         instead of recomputing them.
         """
-        self._staged = getattr(self, "_staged", 0) + 1
-        return sinks.materialize_parquet(df, self.path(f"_staged/{self._staged}"), reuse=False)
+        self._staged_paths.append(self.path(f"_staged/{len(self._staged_paths) + 1}"))
+        return sinks.materialize_parquet(df, self._staged_paths[-1], reuse=False)
 
     @cached_property
     def out_dir(self) -> str:
@@ -105,9 +106,14 @@ class Workspace:
             return self._journeys_source
         if not self.materialize:
             return sessions.journeys(self.enriched, self.cfg, stage=self.stage)
+        mark = len(self._staged_paths)
         if self.share_journeys:
-            return sinks.shared_build(self.spark, self.journeys_dir, self._build_journeys)
-        return sinks.materialize_parquet(self._build_journeys(), self.path("journeys"))
+            out = sinks.shared_build(self.spark, self.journeys_dir, self._build_journeys)
+        else:
+            out = sinks.materialize_parquet(self._build_journeys(), self.path("journeys"))
+        # the build's intermediates are read by nothing once journeys are written
+        sinks.remove_folders(self.spark, self._staged_paths[mark:])
+        return out
 
     def _build_journeys(self) -> DataFrame:
         return sessions.journeys(self.enriched, self.cfg, stage=self.stage)

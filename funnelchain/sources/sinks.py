@@ -8,8 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelchain.sources import storage
-
 
 def _has_success(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -63,15 +61,13 @@ def shared_build(spark: SparkSession, folder: str, build: Callable[[], DataFrame
     return spark.read.parquet(done[0])
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """df computed once and saved in the shared checkpoint folder.
-
-    A reliable checkpoint cuts the lineage (a lost executor re-reads the saved
-    partitions instead of recomputing them) and keeps df's output partitioning
-    and ordering, so operators keyed like df need no new shuffle.
-    """
-    storage.shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def remove_folders(spark: SparkSession, paths) -> None:
+    """Delete folders this run wrote and no longer reads (callers pass only their own)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        hp.getFileSystem(conf).delete(hp, True)
 
 
 def write_json_report(df: DataFrame, path: str) -> str:

@@ -1,5 +1,7 @@
 """Staged journeys builds and journeys shared between jobs over the same inputs."""
 
+import os
+
 from funnelchain.config import FunnelConfig
 from funnelchain.functions import schemas
 from funnelchain.plans.workspace import Workspace
@@ -29,6 +31,8 @@ def test_staged_build_equals_whole_plan(spark, tmp_path):
     whole = Workspace(spark, folder, materialize=False).journeys.select(*staged.columns)
     assert staged.count() == 15  # edges of the six kept sessions: 3 + 2 + 2 + 4 + 3 + 1
     assert _same_rows(staged, whole)
+    # the build's intermediates are removed once journeys are written
+    assert os.listdir(tmp_path / "run" / "_staged") == []
 
 
 def test_journeys_shared_until_inputs_change(spark, tmp_path):
