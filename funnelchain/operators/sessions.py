@@ -183,7 +183,7 @@ def session_bounds(enriched: DataFrame, cfg: FunnelConfig = DEFAULT, stage=_same
     )
 
 
-def _kept_states(enriched: DataFrame, cfg: FunnelConfig, stage=_same):
+def _kept_states(enriched: DataFrame, cfg: FunnelConfig, stage=_same, sliced: DataFrame | None = None):
     """Events of kept sessions after collapsing runs and cutting after the first purchase.
 
     Returns (kept events, session stats). Collapsing compares states only; the
@@ -191,8 +191,10 @@ def _kept_states(enriched: DataFrame, cfg: FunnelConfig, stage=_same):
     purchase at the same instant directly follows it in event order and is
     collapsed, so cutting at the first purchase's time is exact. ``stage`` is
     applied to the sliced events and to the per-slice summary (see journeys).
+    ``sliced`` is an already sliced (and staged) event table for cfg's slice
+    length, used instead of slicing ``enriched``.
     """
-    ev = stage(sliced_events(enriched, cfg))
+    ev = sliced if sliced is not None else stage(sliced_events(enriched, cfg))
     slices = stage(slice_sessions(ev, cfg))
     stats = session_stats(slices).where(F.col("event_count") >= cfg.min_events)
     slice_info = slices.select("visitorid", "chunk", "session_id", "starts_session", "prev_prio").join(
@@ -319,7 +321,13 @@ def _session_attributes(kept: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def journeys(enriched: DataFrame, cfg: FunnelConfig = DEFAULT, check: bool = True, stage=_same) -> DataFrame:
+def journeys(
+    enriched: DataFrame,
+    cfg: FunnelConfig = DEFAULT,
+    check: bool = True,
+    stage=_same,
+    sliced: DataFrame | None = None,
+) -> DataFrame:
     """START/DROP-bounded state transitions of every kept session, with session attributes.
 
     Edges, numbered by ``step`` from 1: START to the first state (both ends at
@@ -329,12 +337,13 @@ def journeys(enriched: DataFrame, cfg: FunnelConfig = DEFAULT, check: bool = Tru
     negative or missing delta.
 
     The plan reads the sliced events, the per-slice summary and the kept-event
-    window several times each. ``stage`` (such as a reliable checkpoint) is
+    window several times each. ``stage`` (such as a write and read-back) is
     applied to those three, so the raw scan, the enrichment join and the event
-    shuffle run once; a checkpoint also keeps the (visitorid, chunk) hash
-    partitioning, so the later event-level windows and joins add no shuffle.
+    shuffle run once. Builds with several gaps but one slice length (see
+    FunnelConfig.chunk_micros) can share one ``sliced`` table from
+    sliced_events.
     """
-    kept, stats = _kept_states(enriched, cfg, stage)
+    kept, stats = _kept_states(enriched, cfg, stage, sliced)
     kw = stage(_kept_window(kept))
     k = _kept_positions(kw, _session_attributes(kw, stats))
     prev = F.col("prev")

@@ -373,10 +373,13 @@ GAPS_MINUTES = (15, 30, 60, 240, 720)
 def gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, edges, purchase probability and steps from START for several inactivity gaps."""
     ws = _ws(spark, data_dir)
-    enriched = sinks.materialize_parquet(ws.enriched, ws.path("enriched_events"))
+    sliced = {}  # one sliced event table per slice length, shared by the gaps that use it
     out = None
     for gap in GAPS_MINUTES:
-        j = sessions.journeys(enriched, ws.cfg.with_(gap_minutes=gap), check=False, stage=ws.stage)
+        cfg = ws.cfg.with_(gap_minutes=gap)
+        if cfg.chunk_micros not in sliced:
+            sliced[cfg.chunk_micros] = ws.stage(sessions.sliced_events(ws.enriched, cfg))
+        j = sessions.journeys(ws.enriched, cfg, check=False, stage=ws.stage, sliced=sliced[cfg.chunk_micros])
         s = analytics.conversion_summary(analytics.sessions_of(j), [])
         row = s.select(
             F.lit(gap).cast("int").alias("gap_minutes"), "sessions", "edges", "purchase_prob", "expected_steps"
