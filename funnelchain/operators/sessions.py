@@ -250,7 +250,17 @@ def _kept_positions(k: DataFrame, attrs: DataFrame | None = None) -> DataFrame:
         )
     )
     if attrs is not None:
-        ks = ks.join(attrs, ["visitorid", "session_id"])
+        # kept events of the session: the sum of its slices' kept counts (no event-level aggregation)
+        kept = F.sum("kn").over(Window.partitionBy("visitorid", "session_id"))
+        ks = (
+            ks.withColumn("kept", kept)
+            .join(attrs, ["visitorid", "session_id"])
+            .withColumn(
+                "event_count_in_session",
+                (F.col("kept") + F.when(F.col("has_purchase_in_session"), 0).otherwise(1)).cast("int"),
+            )
+            .drop("kept")
+        )
     k = k.join(ks.drop("session_id", "klast"), ["visitorid", "chunk"])
     same_prev = F.col("kprev_session") == F.col("session_id")
     prev = F.when(F.col("krn") > 1, F.col("kprev_in")).when(
@@ -288,8 +298,10 @@ def collapsed_states(enriched: DataFrame, cfg: FunnelConfig = DEFAULT, stage=_sa
 
 
 def _session_attributes(kept: DataFrame, stats: DataFrame) -> DataFrame:
-    """Per kept session: bounds, purchase flag, repeat flag, dominant category, edge count."""
-    kept_n = kept.groupBy("visitorid", "session_id").agg(F.count(F.lit(1)).alias("kept"))
+    """Per kept session: bounds, purchase flag, repeat flag and dominant category.
+
+    The edge count is added by _kept_positions from the per-slice kept counts.
+    """
     cat_counts = (
         kept.where(F.col("categoryid").isNotNull())
         .groupBy("visitorid", "session_id", "categoryid")
@@ -305,8 +317,7 @@ def _session_attributes(kept: DataFrame, stats: DataFrame) -> DataFrame:
     first_buy = stats.groupBy("visitorid").agg(F.min("fp_t").alias("visitor_first_purchase_t"))
     has_p = F.col("fp_t").isNotNull()
     return (
-        stats.join(kept_n, ["visitorid", "session_id"])
-        .join(dominant, ["visitorid", "session_id"], "left")
+        stats.join(dominant, ["visitorid", "session_id"], "left")
         .join(first_buy, "visitorid", "left")
         .select(
             "visitorid",
@@ -315,7 +326,6 @@ def _session_attributes(kept: DataFrame, stats: DataFrame) -> DataFrame:
             F.timestamp_micros("end_t").alias("session_end_ts"),
             F.coalesce(F.col("start_t") > F.col("visitor_first_purchase_t"), F.lit(False)).alias("is_repeat"),
             "dominant_session_categoryid",
-            (F.col("kept") + F.when(has_p, 0).otherwise(1)).cast("int").alias("event_count_in_session"),
             has_p.alias("has_purchase_in_session"),
         )
     )

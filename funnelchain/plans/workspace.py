@@ -118,9 +118,10 @@ class Workspace:
     def _build_journeys(self) -> DataFrame:
         return sessions.journeys(self.enriched, self.cfg, stage=self.stage)
 
-    # inputs that journeys are built from, and the version of the journeys format
+    # inputs that journeys are built from, and the version of the build: raise it
+    # whenever the journeys logic changes, so no build of older code is reused
     JOURNEY_INPUTS = ("web_events", *tables.PROPERTY_FILES)
-    JOURNEYS_FORMAT = "journeys-1"
+    JOURNEYS_FORMAT = "journeys-2"
 
     @property
     def journeys_dir(self) -> str:
