@@ -54,10 +54,10 @@ def _hops(m):
 
 
 def _solve(m):
-    """Outcome probabilities and steps per transient state, or None when I - Q is singular.
+    """Outcome probabilities and steps per transient state, or None when I - Q has no inverse.
 
-    A label without a row is an all-zero row (it stays put with probability 0
-    of leaving), so it alone does not make I - Q singular.
+    A label without a row is an all-zero row: it leaves with probability 0, so
+    its row of I - Q is a unit row and alone does not make I - Q singular.
     """
     labels = _labels(m)
     absorbing = [a for a in ABSORBING if a in labels]
