@@ -141,3 +141,41 @@ def test_holding_time_quantiles_ranks(spark, data_dir):
             assert lo - 0.01 * n - 1 <= exact <= hi + 0.01 * n + 1
         if state == "START":
             assert (r.p50, r.p90, r.p99) == (0.0, 0.0, 0.0)
+
+
+TOL = 1e-8 + 1e-5  # absolute plus relative tolerance against 1
+
+
+def _issues(m):
+    """Issue codes of one supplied matrix, following the validation rules literally."""
+    labels = _labels(m)
+    rows = {f for f, _ in m}
+    issues = set()
+    if any(s not in rows for s in labels):
+        issues.add("not_square")
+    for f in rows:
+        if abs(sum(p for (a, _), p in m.items() if a == f) - 1.0) > TOL:
+            issues.add("row_sum")
+    if any(p < -1e-12 for p in m.values()):
+        issues.add("negative")
+    for a in ABSORBING:
+        if a in rows:
+            if abs(m.get((a, a), 0.0) - 1.0) > TOL:
+                issues.add("self_loop")
+            if any(abs(p) > 1e-8 for (f, t), p in m.items() if f == a and t != a):
+                issues.add("outflow")
+    if not any(a in labels for a in ABSORBING):
+        issues.add("no_absorbing")
+    transient = [s for s in labels if s not in ABSORBING]
+    if transient:
+        q = np.array([[m.get((f, t), 0.0) for t in transient] for f in transient])
+        if np.linalg.matrix_rank(np.eye(len(transient)) - q) < len(transient):
+            issues.add("singular")
+    return sorted(issues)
+
+
+@pytest.mark.parametrize("data_dir", _dirs())
+def test_stored_matrix_validation(spark, data_dir):
+    got = {r.matrix_id: (r.valid, list(r.issues)) for r in jobs.stored_matrix_validation(spark, data_dir).collect()}
+    want = {mid: (not _issues(m), _issues(m)) for mid, m in _matrices(data_dir).items()}
+    assert got == want
