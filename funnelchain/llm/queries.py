@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelchain.llm.near_duplicates import deduplicate_documents
 from funnelchain.llm.packing import pack_documents
 from funnelchain.llm.token_counts import count_tokens
 
@@ -26,3 +27,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of at most 2048 tokens."""
     return pack_documents(table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 5-word shingle sets have a Jaccard similarity of at least 0.85."""
+    return deduplicate_documents(table(spark, data_dir, "documents"))
