@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelchain.llm.near_duplicates import deduplicate_documents
 from funnelchain.llm.packing import pack_documents
+from funnelchain.llm.repeated_paragraphs import repeated_paragraphs
+from funnelchain.llm.secrets import find_secrets
 from funnelchain.llm.token_counts import count_tokens
 
 
@@ -32,3 +34,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose 5-word shingle sets have a Jaccard similarity of at least 0.85."""
     return deduplicate_documents(table(spark, data_dir, "documents"))
+
+
+def repeated_document_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paragraphs of 40 words or more that occur in the documents more than once, exactly or nearly."""
+    return repeated_paragraphs(table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, as spans."""
+    return find_secrets(table(spark, data_dir, "documents"))
