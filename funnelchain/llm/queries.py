@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelchain.llm.near_duplicates import deduplicate_documents
 from funnelchain.llm.packing import pack_documents
+from funnelchain.llm.quality import judge_quality
 from funnelchain.llm.repeated_paragraphs import repeated_paragraphs
 from funnelchain.llm.secrets import find_secrets
 from funnelchain.llm.token_counts import count_tokens
@@ -44,3 +45,8 @@ def repeated_document_paragraphs(spark: SparkSession, data_dir: str) -> DataFram
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, as spans."""
     return find_secrets(table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept."""
+    return judge_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
