@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelchain.llm.near_duplicates import deduplicate_documents
 from funnelchain.llm.packing import pack_documents
+from funnelchain.llm.personal_data import find_personal_data
 from funnelchain.llm.quality import judge_quality
 from funnelchain.llm.repeated_paragraphs import repeated_paragraphs
 from funnelchain.llm.secrets import find_secrets
@@ -50,3 +51,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts of every document and whether it is kept."""
     return judge_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data and revealing terms in every document, as spans."""
+    return find_personal_data(table(spark, data_dir, "documents"))
