@@ -158,7 +158,8 @@ def confirmed_links(texts: DataFrame, families: DataFrame, size: int, threshold:
         return pd.DataFrame({"a": ids[group[linked]], "b": ids[linked]})
 
     return (
-        texts.join(tasks, "id")
+        # families grow with the corpus, so they are never broadcast
+        texts.join(tasks.hint("merge"), "id")
         .select("id", "family", "tasks", "text")
         .mapInPandas(sets, "id long, family long, tasks array<long>, shingles array<long>")
         .select("id", "family", F.explode("tasks").alias("task"), "shingles")
