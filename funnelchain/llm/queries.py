@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelchain.llm.decontamination import benchmark_copies
 from funnelchain.llm.near_duplicates import deduplicate_documents
 from funnelchain.llm.packing import pack_documents
 from funnelchain.llm.personal_data import find_personal_data
@@ -56,3 +57,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data and revealing terms in every document, as spans."""
     return find_personal_data(table(spark, data_dir, "documents"))
+
+
+def benchmark_copies_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold exact or edited copies of benchmark items."""
+    return benchmark_copies(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

@@ -9,6 +9,8 @@ import numpy as np
 #: Bytes that end a word: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: The same and ASCII punctuation, for texts whose punctuation may have changed.
+PUNCTUATION = SPACE | np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 #: A fixed random value for each byte; A-Z have those of a-z.
 BYTE = np.random.default_rng(1).integers(1, 2**64, 256, np.uint64, endpoint=False)
 BYTE[65:91] = BYTE[97:123]
@@ -32,35 +34,36 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def block_words(data: np.ndarray) -> np.ndarray:
+def block_words(data: np.ndarray, blank: np.ndarray) -> np.ndarray:
     up, down = powers(max(BLOCK, 1 << int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE[data] * up[: len(data)], out=sums[1:])
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = ~SPACE[data]
+    inside[1:-1] = ~blank[data]
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A hash of each word, in order; A-Z count as a-z."""
+def word_hashes(text: str, blank: np.ndarray = SPACE) -> np.ndarray:
+    """A hash of each word, in order; A-Z count as a-z, and bytes marked in ``blank`` separate words."""
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
     if len(data) <= BLOCK:
-        return block_words(data)
-    gaps = np.flatnonzero(SPACE[data])
+        return block_words(data, blank)
+    gaps = np.flatnonzero(blank[data])
     after = np.searchsorted(gaps, np.arange(BLOCK, len(data), BLOCK // 2))
     cuts = np.unique(np.concatenate([[0], gaps[after[after < len(gaps)]], [len(data)]]))
-    return np.concatenate([block_words(data[a:b]) for a, b in zip(cuts[:-1], cuts[1:])])
+    return np.concatenate([block_words(data[a:b], blank) for a, b in zip(cuts[:-1], cuts[1:])])
+
+
+def shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words, in order; none for fewer words."""
+    total = np.zeros(max(len(words) - size + 1, 0), np.uint64)
+    for k in range(size):
+        total = total * np.uint64(BASE) + words[k : k + len(total)]
+    return mix(total)
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     """Distinct shingles of ``size`` words, ascending; of fewer words, all of them as one."""
-    if not len(words):
-        return words
-    size = min(size, len(words))
-    n = len(words) - size + 1
-    total = np.zeros(n, np.uint64)
-    for k in range(size):
-        total = total * np.uint64(BASE) + words[k : k + n]
-    return np.unique(mix(total))
+    return np.unique(shingles(words, min(size, len(words)))) if len(words) else words
