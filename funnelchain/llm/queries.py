@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelchain.llm.decontamination import benchmark_copies
+from funnelchain.llm.language import identify_languages, is_held_out, learn_languages
 from funnelchain.llm.near_duplicates import deduplicate_documents
 from funnelchain.llm.packing import pack_documents
 from funnelchain.llm.personal_data import find_personal_data
@@ -62,3 +63,10 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_copies_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold exact or edited copies of benchmark items."""
     return benchmark_copies(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a model that never saw the held-out third."""
+    docs = table(spark, data_dir, "documents")
+    found = identify_languages(docs, learn_languages(docs.where(~is_held_out())))
+    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "second_lang", "second_share")
