@@ -9,11 +9,11 @@ switch of language does.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ PLAIN[SPACE] = 32
 PLAIN[65:91] += 32
 LETTER = np.array([97 <= c < 123 or 65 <= c < 91 or c > 127 for c in range(256)])
 TEXT_BLOCK = 1_000_000
-RESULT = "doc_id long, lang_pred string, score double, second_lang string, second_share double"
+RESULT = "lang_pred string, score double, second_lang string, second_share double"
 
 
 @dataclass
@@ -207,6 +207,29 @@ def learn_languages(labelled: DataFrame, per_language: int = 400, most_languages
     return train([r.text for r in rows], [r.lang for r in rows])
 
 
+def language_of(text: Column, model: Broadcast) -> Column:
+    """RESULT of each whole text; ``model`` is a broadcast LanguageModel."""
+
+    @F.pandas_udf(RESULT)
+    def label(texts: pd.Series) -> pd.DataFrame:
+        names = np.array([*model.value.languages, "und", "und"], object)
+        texts = texts.fillna("")
+        blocks = texts.groupby((texts.str.len().cumsum() // TEXT_BLOCK).to_numpy())
+        shares = np.concatenate([np.zeros((0, len(names) - 2)), *(model.value.shares(b.tolist()) for _, b in blocks)])
+        shares = np.pad(shares, ((0, 0), (0, 2)))
+        order = np.argsort(-shares, axis=1, kind="stable")[:, :2]
+        known = np.array([len(names) > 2 and any(map(str.isalpha, t)) for t in texts], bool)
+        best, second = np.clip(np.take_along_axis(shares, order, axis=1), 0, 1).T
+        return pd.DataFrame({
+            "lang_pred": np.where(known, names[order[:, 0]], "und"),
+            "score": np.where(known, best, 0),
+            "second_lang": np.where(known & (second > 0), names[order[:, 1]], None),
+            "second_share": np.where(known, second, 0),
+        })
+
+    return label(text)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Main language of each whole text, and the next one in code-switched texts.
 
@@ -217,26 +240,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     columns are ignored.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.select("doc_id", language_of(F.col("text"), held).alias("found")).select("doc_id", "found.*")
+
 
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = held.value
-        names = np.array([*model.languages, "und", "und"], object)
-        for batch in batches:
-            texts = batch["text"].fillna("")
-            for _, part in texts.groupby((texts.str.len().cumsum() // TEXT_BLOCK).to_numpy()):
-                shares = np.pad(model.shares(part.tolist()), ((0, 0), (0, 2)))
-                order = np.argsort(-shares, axis=1, kind="stable")[:, :2]
-                known = np.array([bool(model.languages) and any(map(str.isalpha, t)) for t in part])
-                best, second = np.take_along_axis(shares, order, axis=1).T
-                yield pd.DataFrame({
-                    "doc_id": batch.loc[part.index, "doc_id"],
-                    "lang_pred": np.where(known, names[order[:, 0]], "und"),
-                    "score": np.where(known, np.clip(best, 0, 1), 0),
-                    "second_lang": np.where(known & (second > 0), names[order[:, 1]], None),
-                    "second_share": np.where(known, np.clip(second, 0, 1), 0),
-                })
-
-    return docs.select("doc_id", "text").mapInPandas(label, RESULT)
+def with_known_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` of whose words at least ``least_score`` are in one language of the model."""
+    held = docs.sparkSession.sparkContext.broadcast(model)
+    found = language_of(F.col("text"), held)
+    return docs.where((found["lang_pred"] != "und") & (found["score"] >= least_score))
 
 
 def is_held_out() -> Column:
