@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 START = "START"
 VIEW = "VIEW"
@@ -72,7 +72,6 @@ class FunnelConfig:
     top_items: int = 10
     min_item_sessions: int = 50
     chunk_seconds: int = 300
-    extra: dict = field(default_factory=dict)
 
     def with_(self, **kw) -> "FunnelConfig":
         return replace(self, **kw)

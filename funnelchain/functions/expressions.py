@@ -36,34 +36,35 @@ def state_priority(state) -> Column:
 def whole_number(text) -> Column:
     """Parse text as a whole number (12, 12.0, 1e3, ' 12'); null otherwise.
 
-    The exact decimal parse rejects 12.5 instead of rounding it, and accepts
-    plain, decimal and exponent notation with surrounding blanks.
+    The digits of the text decide, not a rounded number: those behind the
+    decimal point, moved by the exponent, must all be zero.
     """
-    d = col(text).try_cast("decimal(38,10)")
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
-
-
-def utc_ts_from_millis(ms) -> Column:
-    return F.timestamp_millis(col(ms))
+    t = F.btrim(col(text), F.lit(" \t\n\r"))
+    form = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]{1,3}))?$"
+    part = lambda i: F.regexp_extract(t, form, i)
+    whole, fraction = part(2), part(3)
+    digits = F.concat(whole, fraction)
+    # digits before the point once the exponent has moved it; more than 40 zeros can be no bigint
+    point = F.length(whole) + F.coalesce(part(4).try_cast("int"), F.lit(0))
+    before = F.when(point > 0, F.rpad(F.substring(digits, F.lit(1), point), F.least(point, F.lit(60)), "0")).otherwise("0")
+    behind = F.when(point > 0, F.substring(digits, point + 1, F.length(digits))).otherwise(digits)
+    number = F.concat(part(1), before).try_cast("decimal(38,0)").try_cast("bigint")
+    return F.when(t.rlike(form) & (F.length(digits) > 0) & ~behind.rlike("[1-9]"), number)
 
 
 def micros(ts) -> Column:
     return F.unix_micros(col(ts))
 
 
-def seconds_between(start, end) -> Column:
-    """end - start in seconds as a double (null if either is null)."""
-    return (micros(end) - micros(start)) / F.lit(1_000_000.0)
-
-
 def parse_utc_text(text) -> Column:
     """Parse a time text with or without fraction, with +00:00, Z or no offset, as UTC."""
     t = F.regexp_replace(F.trim(col(text)), "Z$", "+00:00")
+    # without an offset the session's time zone would decide
+    t = F.when(t.rlike("[+-][0-9]{2}:[0-9]{2}$"), t).otherwise(F.concat(t, F.lit("+00:00")))
+    fraction = "[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]XXX"
     return F.coalesce(
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]XXX")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]XXX")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]")),
+        F.try_to_timestamp(t, F.lit(f"yyyy-MM-dd HH:mm:ss{fraction}")),
+        F.try_to_timestamp(t, F.lit(f"yyyy-MM-dd'T'HH:mm:ss{fraction}")),
     )
 
 

@@ -164,6 +164,5 @@ def item_full_chain(journeys: DataFrame, bridge: DataFrame, supported: DataFrame
     counts = item_chain_counts(journeys, bridge, supported)
     matrix = markov.transition_matrix(counts, ["itemid"], absorbing)
     sol = markov.solve_chains(matrix, ["itemid"], absorbing)
-    probs = markov.absorption_probabilities(sol, ["itemid"])
-    steps = markov.expected_steps(sol, ["itemid"])
-    return probs.join(steps, ["itemid", "state"])
+    outcome = lambda o: F.try_element_at("absorption", F.lit(o)).alias(f"{o.lower()}_prob")
+    return markov.require_solved(sol, ["itemid"]).select("itemid", "state", *map(outcome, absorbing), "expected_steps")

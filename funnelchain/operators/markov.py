@@ -28,10 +28,7 @@ ABSORBING = (PURCHASE, DROP)
 ATOL = 1e-8
 RTOL = 1e-5
 NEGATIVE_EPS = 1e-12
-# I - Q counts as singular when its condition number exceeds this.
-SINGULAR_COND = 1e12
 ITERATION_TOL = 1e-12
-MAX_ITERATIONS = 1_000_000
 
 _CHAIN = "_chain"
 
@@ -166,8 +163,6 @@ SOLUTION_FIELDS = [
     T.StructField("absorption", T.MapType(T.StringType(), T.DoubleType())),
     T.StructField("visits", T.MapType(T.StringType(), T.DoubleType())),
     T.StructField("expected_steps", T.DoubleType()),
-    T.StructField("iterated", T.MapType(T.StringType(), T.DoubleType())),
-    T.StructField("iterations", T.IntegerType()),
     T.StructField("hops", T.IntegerType()),
 ]
 
@@ -198,71 +193,77 @@ def _solve_one(pdf: pd.DataFrame, absorbing: Sequence[str]) -> list[dict]:
                 "singular": False,
             }
         ]
-    a_mat = np.eye(t) - q
-    singular = not np.all(np.isfinite(a_mat))
+    linked = m > NEGATIVE_EPS
+    is_absorbing = np.isin(np.arange(len(labels)), ai)
+    hops = _transitions_to(linked, is_absorbing)
+    # a label whose row is missing or all zero ends the chain as well
+    ends = is_absorbing | ~m.any(axis=1)
+    singular = bool((_transitions_to(linked, ends)[ti] < 0).any())
+    n_mat = None
     if not singular:
-        with np.errstate(all="ignore"):
-            singular = bool(np.linalg.cond(a_mat) > SINGULAR_COND)
-    # least transitions to an absorbing state over entries above the noise floor
-    hops = {}
-    frontier = set(absorbing_present)
-    level = 0
-    reached = set(absorbing_present)
-    while frontier:
-        level += 1
-        nxt = set()
-        for s in transient:
-            if s in reached:
-                continue
-            row = m[idx[s]]
-            if any(row[idx[f]] > NEGATIVE_EPS for f in frontier):
-                hops[s] = level
-                nxt.add(s)
-        reached |= nxt
-        frontier = nxt
-    status = "ok"
-    if not absorbing_present:
-        status = "no_absorbing"
-    elif singular:
-        status = "singular"
-    n_mat = b_mat = steps = it_b = None
-    iterations = None
-    if status == "ok":
-        n_mat = np.linalg.solve(a_mat, np.eye(t))
-        b_mat = n_mat @ r
-        steps = n_mat.sum(axis=1)
-        x = np.zeros_like(r)
-        iterations = 0
-        while iterations < MAX_ITERATIONS:
-            x_new = q @ x + r
-            iterations += 1
-            done = np.max(np.abs(x_new - x)) <= ITERATION_TOL if x.size else True
-            x = x_new
-            if done:
-                break
-        it_b = x
+        try:
+            n_mat = np.linalg.inv(np.eye(t) - q)
+        except np.linalg.LinAlgError:
+            pass
+        singular = n_mat is None or not np.all(np.isfinite(n_mat))
+    status = "no_absorbing" if not absorbing_present else "singular" if singular else "ok"
     out = []
     for i, s in enumerate(transient):
-        rec = {"state": s, "status": status, "singular": singular, "hops": hops.get(s)}
+        least = int(hops[ti[i]])
+        rec = {"state": s, "status": status, "singular": singular, "hops": least if least > 0 else None}
         if status == "ok":
-            rec["absorption"] = {a: float(b_mat[i, k]) for k, a in enumerate(absorbing_present)}
+            b_row = n_mat[i] @ r
+            rec["absorption"] = {a: float(b_row[k]) for k, a in enumerate(absorbing_present)}
             rec["visits"] = {u: float(n_mat[i, j]) for j, u in enumerate(transient)}
-            rec["expected_steps"] = float(steps[i])
-            rec["iterated"] = {a: float(it_b[i, k]) for k, a in enumerate(absorbing_present)}
-            rec["iterations"] = int(iterations)
+            rec["expected_steps"] = float(n_mat[i].sum())
         out.append(rec)
     return out
 
 
+def _transitions_to(linked: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Least transitions from each state to any target; -1 where none can be reached."""
+    level = np.where(targets, 0, -1)
+    for step in range(1, len(linked)):
+        new = (level < 0) & linked[:, level == step - 1].any(axis=1)
+        if not new.any():
+            break
+        level[new] = step
+    return level
+
+
+def settled_values(q: np.ndarray, r: np.ndarray, tol: float = ITERATION_TOL) -> tuple[np.ndarray, int]:
+    """Outcome probabilities after repeated one-step updates, and how many updates they took.
+
+    Updates start at 0 and end with the first that changes no value by more than
+    ``tol``. Update k adds Q^(k-1) R, so its size is known without making those
+    before it; doubling finds the last update that still matters in a few
+    matrix products, however slowly the chain settles.
+    """
+    if np.abs(r).max(initial=0) <= tol:
+        return r, 1
+    powers, sums = [q], [r]
+    while np.abs(powers[-1] @ r).max(initial=0) > tol:
+        sums.append(sums[-1] + powers[-1] @ sums[-1])
+        powers.append(powers[-1] @ powers[-1])
+    # made updates: value after them, and Q to their number
+    made, value, power = 0, np.zeros_like(r), np.eye(len(q))
+    for k in range(len(powers) - 1, -1, -1):
+        ahead = power @ powers[k]
+        if np.abs(ahead @ r).max(initial=0) > tol:
+            value = value + power @ sums[k]
+            made, power = made + 2**k, ahead
+    last = power @ r
+    return value + last + q @ last, made + 2
+
+
 def solve_chains(matrix: DataFrame, keys=(), absorbing=ABSORBING, absorbing_col: str | None = None) -> DataFrame:
     """Canonical-form solution of every chain: one row per (chain, transient state).
 
     Columns: keys, state, status ('ok', 'singular', 'no_absorbing',
     'no_transient'), singular, absorption (map outcome -> probability, only
     for absorbing states that are labels of the chain), visits (the row of
-    N = inverse(I - Q)), expected_steps (row sum of N), iterated and
-    iterations (the same probabilities by repeated one-step updates) and hops
-    (least transitions to absorption). A chain without transient states gives
+    N = inverse(I - Q)), expected_steps (row sum of N) and hops (least
+    transitions to absorption). A chain without transient states gives
     one row with a null state.
 
     The absorbing list is fixed, or read per chain from ``absorbing_col``.
@@ -302,17 +303,42 @@ def solve_chains(matrix: DataFrame, keys=(), absorbing=ABSORBING, absorbing_col:
 
 
 def require_solved(solution: DataFrame, keys=()) -> DataFrame:
-    """Transient-state rows of solvable chains; the job fails, naming the chain, otherwise."""
+    """Transient-state rows of solvable chains; the job fails, naming the chain, otherwise.
+
+    Every column that a caller can read carries the check, so that it stays in
+    the plan whichever columns are selected.
+    """
     keys = _keys(keys)
     bad = F.col("status").isin("singular", "no_absorbing")
-    return solution.withColumn(
-        "status",
-        fail_when(
-            bad,
-            F.concat(F.lit("cannot solve "), _chain_name(keys), F.lit(": "), F.col("status")),
-            F.col("status"),
-        ),
-    ).where(F.col("state").isNotNull())
+    message = F.concat(F.lit("cannot solve "), _chain_name(keys), F.lit(": "), F.col("status"))
+    checked = {c: fail_when(bad, message, F.col(c)) for c in ("state", "absorption", "visits", "expected_steps")}
+    return solution.withColumns(checked).where(F.col("state").isNotNull())
+
+
+def iterative_absorption(matrix: DataFrame, keys=(), absorbing=ABSORBING) -> DataFrame:
+    """Outcome probabilities by repeated one-step updates until they settle, and the number of updates.
+
+    One row per chain and transient state: keys, state, absorption, iterations.
+    A chain that has no solution fails the job.
+    """
+    keys, (matrix,) = _keyed(keys, matrix)
+    fields = [matrix.schema[k] for k in keys] + [f for f in SOLUTION_FIELDS if f.name in ("state", "absorption")]
+    schema = T.StructType([*fields, T.StructField("iterations", T.IntegerType())])
+    fixed = tuple(absorbing)
+
+    def settle(pdf: pd.DataFrame) -> pd.DataFrame:
+        m = pdf.pivot_table("prob", "from_state", "to_state", "sum", 0.0)
+        outcomes = [a for a in fixed if a in m.columns]
+        transient = [s for s in m.index if s not in outcomes]
+        values, updates = settled_values(
+            m.reindex(transient, columns=transient, fill_value=0.0).to_numpy(), m.loc[transient, outcomes].to_numpy()
+        )
+        out = pd.DataFrame({"state": transient, "absorption": [dict(zip(outcomes, v)) for v in values.tolist()]})
+        return out.assign(iterations=updates, **{k: pdf[k].iloc[0] for k in keys})[schema.names]
+
+    solvable = require_solved(solve_chains(matrix, keys, absorbing), keys).select(*keys, "state")
+    settled = matrix.groupBy(*keys).applyInPandas(settle, schema)
+    return _unkeyed(settled.join(solvable, [*keys, "state"]))
 
 
 def absorption_probabilities(solution: DataFrame, keys=(), outcomes=ABSORBING, names=None) -> DataFrame:
@@ -439,8 +465,9 @@ def validate_matrices(
     column); row_sum: a row sum differs from 1 by more than 1e-8 + 1e-5;
     negative: an entry below -1e-12; self_loop / outflow: an absorbing state
     with a row whose self entry is not 1 or with a non-zero entry elsewhere;
-    no_absorbing: no absorbing label; singular: I - Q has no inverse (missing
-    rows count as zero rows).
+    no_absorbing: no absorbing label; singular: I - Q has no inverse, or a
+    transient state reaches neither an absorbing state nor a state without a
+    row (or with an all-zero one).
     """
     if solution is not None:
         keys, (matrix, solution) = _keyed(keys, matrix, solution)
@@ -485,7 +512,7 @@ def validate_matrices(
         "outflow": F.coalesce(F.col("bad_outflow"), F.lit(False)),
         "row_sum": F.coalesce(F.col("bad_row_sum"), F.lit(False)),
         "self_loop": F.coalesce(F.col("bad_self"), F.lit(False)),
-        "singular": F.coalesce(F.col("singular"), F.lit(False)) | ~F.col("has_absorbing"),
+        "singular": F.coalesce(F.col("singular"), F.lit(False)),
     }
     issues = F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in flags.items()])))
     return _unkeyed(rep.select(*keys, (F.size(issues) == 0).alias("valid"), issues.alias("issues")))

@@ -109,7 +109,7 @@ def session_labels(rollup: DataFrame, metrics: DataFrame, top: DataFrame) -> Dat
     )
     return labelled.select(
         *SESSION,
-        F.when(F.col("is_repeat"), "repeat").otherwise("new").alias("new_repeat"),
+        F.when(F.col("is_repeat"), "repeat").when(~F.col("is_repeat"), "new").alias("new_repeat"),
         F.when(F.col("_top"), F.concat(F.lit("category_"), F.col("dominant_categoryid").cast("string"))).alias(
             "category"
         ),
@@ -139,7 +139,7 @@ def segment_cells(journeys: DataFrame, labels: DataFrame, row_level_repeat: bool
     """
     j = journeys.join(labels, SESSION)
     if row_level_repeat:
-        j = j.withColumn("new_repeat", F.when(F.col("is_repeat"), "repeat").otherwise("new"))
+        j = j.withColumn("new_repeat", F.when(F.col("is_repeat"), "repeat").when(~F.col("is_repeat"), "new"))
     combo = ["new_repeat", "category", "purchase_rate", "single_vs_multiple"]
     reduced = j.groupBy(*combo, "has_purchase_in_session", "from_state", "to_state").agg(
         F.count(F.lit(1)).alias("count"),

@@ -52,7 +52,7 @@ def _visitor_slices_window():
 
 
 def sliced_events(enriched: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFrame:
-    """Clean events with order columns and their time slice, hash-partitioned by (visitorid, chunk)."""
+    """Clean events with order columns and their time slice."""
     t_us = micros("ts")
     return enriched.select(
         "visitorid",
@@ -63,7 +63,7 @@ def sliced_events(enriched: DataFrame, cfg: FunnelConfig = DEFAULT) -> DataFrame
         t_us.alias("t_us"),
         state_priority("event_norm").alias("prio"),
         F.floor(t_us / F.lit(cfg.chunk_micros)).alias("chunk"),
-    ).repartition("visitorid", "chunk")
+    )
 
 
 def _order_key(t, prio):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelchain.config import SEGMENTATIONS
-from funnelchain.operators import items, markov, segments
+from funnelchain.operators import markov, segments
 from funnelchain.sources import sinks
 
 SEG_KEYS = segments.SEG_KEYS
@@ -83,69 +83,71 @@ def write_csv_per_value(df: DataFrame, column: str, paths: dict, order_by) -> li
     return list(paths.values())
 
 
-def _global_tables(ws):
-    absorb = ws.absorption().select(
-        F.col("state").alias(""), F.col("drop_prob").alias("DROP"), F.col("purchase_prob").alias("PURCHASE")
-    )
-    steps = ws.steps().select(F.col("state").alias(""), "expected_steps")
-    return absorb, steps
-
-
-def _segment_tables(ws):
-    absorb = markov.absorption_probabilities(ws.seg_solution, SEG_KEYS).select(
-        *SEG_KEYS, "state", F.col("drop_prob").alias("DROP"), F.col("purchase_prob").alias("PURCHASE")
-    )
-    outcomes = ws.stage(ws.seg_outcomes)
-    times = segments.side_by_side(
-        outcomes,
-        SEG_KEYS,
-        "expected_time_seconds",
-        ("expected_time_seconds_PURCHASE", "expected_time_seconds_DROP"),
-    )
-    steps = segments.side_by_side(
-        outcomes, SEG_KEYS, "expected_steps", ("expected_steps_PURCHASE", "expected_steps_DROP")
-    )
-    return absorb, times, steps
-
-
-def _item_tables(ws):
-    # per-item tables are read by several reports: each is computed once
-    metrics = ws.stage(ws.item_metrics())
-    top = items.top_item_set(items.top_items(metrics, ws.cfg.top_items))
-    absorb = metrics.join(F.broadcast(top), "itemid", "left_semi")
-    outcomes = ws.stage(
-        ws.item_outcomes().join(F.broadcast(top), "itemid", "left_semi").withColumn("state", F.lit("START"))
-    )
-    times = segments.side_by_side(
-        outcomes, ["itemid"], "expected_time_seconds", ("expected_time_seconds_PURCHASE", "expected_time_seconds_DROP")
-    ).drop("state")
-    steps = segments.side_by_side(
-        outcomes, ["itemid"], "expected_steps", ("expected_steps_PURCHASE", "expected_steps_DROP")
-    ).drop("state")
-    return absorb, top.join(times, "itemid", "left"), top.join(steps, "itemid", "left")
+def outcome_values(outcomes: DataFrame, keys, value: str) -> DataFrame:
+    """One row per key and state with ``value`` for purchases and for drops."""
+    return segments.side_by_side(outcomes, keys, value, (f"{value}_purchase", f"{value}_drop"))
+
+
+def _headed(df: DataFrame) -> DataFrame:
+    """Columns as report headers name them: outcomes in capitals."""
+    names = {"purchase_prob": "PURCHASE", "drop_prob": "DROP"}
+    names |= {c: c.removesuffix(o) + o.upper() for c in df.columns for o in ("purchase", "drop") if c.endswith(f"_{o}")}
+    first = [c for c in ("segmentation", "segment", "state", "itemid") if c in df.columns]
+    rest = [c for c in df.columns if c not in first]
+    if "drop_prob" in rest:
+        rest = ["drop_prob", "purchase_prob"]
+    return df.select(*first, *rest).withColumnsRenamed(names)
+
+
+def write_global_report(table: DataFrame, name: str, folder: str) -> list[str]:
+    """A report of the global chain, one row per state."""
+    return [write_single_csv(_headed(table).withColumnRenamed("state", ""), f"{folder}/{name}.csv", [""])]
+
+
+def write_segment_reports(table: DataFrame, name: str, folder: str) -> list[str]:
+    """A report for each segmentation, one row per segment and state."""
+    paths = {seg: f"{folder}/segments/{seg}/{name}.csv" for seg in SEGMENTATIONS}
+    return write_csv_per_value(_headed(table), "segmentation", paths, ["segment", "state"])
+
+
+def write_item_report(table: DataFrame, name: str, folder: str) -> list[str]:
+    """A report of the top items, sorted by item; probabilities keep their names."""
+    return [write_single_csv(table if "sessions" in table.columns else _headed(table), f"{folder}/items/{name}.csv", ["itemid"])]
+
+
+def segment_values(ws, value: str) -> DataFrame:
+    return outcome_values(ws.seg_outcomes, SEG_KEYS, value)
+
+
+def item_values(ws, value: str) -> DataFrame:
+    """``value`` of each top item for both outcomes; null where the item has no such session."""
+    top = ws.top_item_metrics.select("itemid")
+    return top.join(outcome_values(ws.top_item_outcomes, ["itemid"], value).drop("state"), "itemid", "left")
+
+
+ABSORPTION, STEPS, TIME = "absorption_probabilities", "expected_steps_to_absorption", "expected_time_to_absorption"
 
 
 def write_reports(ws, folder: str) -> list[str]:
     """Write the 2 global, 4 x 3 segment and 3 item CSV reports; returns the paths."""
-    written = []
-    g_abs, g_steps = _global_tables(ws)
-    written.append(write_single_csv(g_abs, f"{folder}/absorption_probabilities.csv", [""]))
-    written.append(write_single_csv(g_steps, f"{folder}/expected_steps_to_absorption.csv", [""]))
-    s_abs, s_time, s_steps = _segment_tables(ws)
-    for name, table in (
-        ("absorption_probabilities", s_abs),
-        ("expected_time_to_absorption", s_time),
-        ("expected_steps_to_absorption", s_steps),
-    ):
-        # the report is computed once into a small table; each segmentation's file is a slice of it
-        table = sinks.materialize_parquet(table, f"{folder}/_tables/segments_{name}")
-        paths = {seg: f"{folder}/segments/{seg}/{name}.csv" for seg in SEGMENTATIONS}
-        written.extend(write_csv_per_value(table, "segmentation", paths, ["segment", "state"]))
-    i_abs, i_time, i_steps = _item_tables(ws)
-    written.append(write_single_csv(i_abs, f"{folder}/items/absorption_probabilities.csv", ["itemid"]))
-    written.append(write_single_csv(i_time, f"{folder}/items/expected_time_to_absorption.csv", ["itemid"]))
-    written.append(write_single_csv(i_steps, f"{folder}/items/expected_steps_to_absorption.csv", ["itemid"]))
-    return written
+    segment = lambda table: ws.stage(table)  # computed once, then cut into a file for each segmentation
+    return [
+        *write_global_report(ws.absorption(), ABSORPTION, folder),
+        *write_global_report(ws.steps(), STEPS, folder),
+        *write_segment_reports(segment(markov.absorption_probabilities(ws.seg_solution, SEG_KEYS)), ABSORPTION, folder),
+        *write_segment_reports(segment(segment_values(ws, "expected_time_seconds")), TIME, folder),
+        *write_segment_reports(segment(segment_values(ws, "expected_steps")), STEPS, folder),
+        *write_item_report(ws.top_item_metrics, ABSORPTION, folder),
+        *write_item_report(item_values(ws, "expected_time_seconds"), TIME, folder),
+        *write_item_report(item_values(ws, "expected_steps"), STEPS, folder),
+    ]
+
+
+def reported(ws, table: DataFrame, write, name: str) -> DataFrame:
+    """``table``, after it was also written as the report ``name``."""
+    table = ws.stage(table)
+    write(table, name, ws.path("reports"))
+    return table
 
 
 def csv_report_export(spark: SparkSession, data_dir: str) -> DataFrame:

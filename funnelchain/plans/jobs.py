@@ -12,14 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelchain.config import FunnelConfig
 from funnelchain.operators import analytics, cleaning, items, markov, quality, segments, sessions
+from funnelchain.plans import export
 from funnelchain.plans.workspace import SEG_KEYS, Workspace
 from funnelchain.sources import sinks, tables
 
-STATE_NAMES = ("ADD_TO_CART", "DROP", "PURCHASE", "START", "VIEW")
-
-
 def _ws(spark, data_dir, **kw) -> Workspace:
     return Workspace(spark, data_dir, **kw)
 
@@ -68,19 +65,19 @@ def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean event's position in its visitor's order and the seconds since the previous event."""
     ws = _ws(spark, data_dir)
-    return sessions.event_gaps(ws.enriched, ws.cfg, stage=ws.stage)
+    return sessions.event_gaps(ws.uncategorized, ws.cfg)
 
 
 def session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean event's 30-minute inactivity session within its visitor."""
     ws = _ws(spark, data_dir)
-    return sessions.session_ids(ws.enriched, ws.cfg, stage=ws.stage)
+    return sessions.session_ids(ws.uncategorized, ws.cfg)
 
 
 def session_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept sessions (at least two events) with size, time bounds and purchase flag."""
     ws = _ws(spark, data_dir)
-    return sessions.session_bounds(ws.enriched, ws.cfg, stage=ws.stage)
+    return sessions.session_bounds(ws.uncategorized, ws.cfg)
 
 
 def collapsed_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,18 +127,18 @@ def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = _ws(spark, data_dir)
     m = sinks.materialize_parquet(ws.matrix, ws.path("transition_matrix"))
     sinks.write_parquet(ws.counts, ws.path("transition_counts"))
-    sinks.write_csv_report(sinks.matrix_to_wide(m, STATE_NAMES), ws.path("reports/transition_matrix.csv"))
+    sinks.write_csv_report(sinks.matrix_to_wide(m), ws.path("reports/transition_matrix.csv"))
     return m
 
 
 def matrix_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The global matrix as a labelled square table, written with a header and read back."""
     ws = _ws(spark, data_dir)
-    wide = sinks.matrix_to_wide(ws.matrix, STATE_NAMES)
     path = ws.path("reports/transition_matrix_wide.csv")
+    wide = sinks.matrix_to_wide(ws.matrix)
     sinks.write_csv_report(wide, path, order_by=["state"])
-    back = spark.read.option("header", True).schema(wide.schema).csv(path)
-    return back.orderBy("state")
+    long = sinks.matrix_from_wide(spark.read.option("header", True).csv(path), "state")
+    return sinks.matrix_to_wide(long)
 
 
 def matrix_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,12 +160,14 @@ def markov_model_meta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase and drop probability from each transient state of the global chain."""
-    return _ws(spark, data_dir).absorption()
+    ws = _ws(spark, data_dir)
+    return export.reported(ws, ws.absorption(), export.write_global_report, export.ABSORPTION)
 
 
 def global_expected_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected transitions to absorption from each transient state of the global chain."""
-    return _ws(spark, data_dir).steps()
+    ws = _ws(spark, data_dir)
+    return export.reported(ws, ws.steps(), export.write_global_report, export.STEPS)
 
 
 def fundamental_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,11 +188,11 @@ def global_expected_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iterative_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absorption probabilities of the global chain by repeated one-step updates."""
-    sol = markov.require_solved(_ws(spark, data_dir).solution)
-    return sol.select(
+    ws = _ws(spark, data_dir)
+    return markov.iterative_absorption(ws.stage(ws.matrix), (), ws.cfg.absorbing).select(
         "state",
-        F.try_element_at("iterated", F.lit("PURCHASE")).alias("purchase_prob"),
-        F.try_element_at("iterated", F.lit("DROP")).alias("drop_prob"),
+        F.try_element_at("absorption", F.lit("PURCHASE")).alias("purchase_prob"),
+        F.try_element_at("absorption", F.lit("DROP")).alias("drop_prob"),
         "iterations",
     )
 
@@ -259,26 +258,20 @@ def _segment_absorption(ws: Workspace) -> DataFrame:
 def segment_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase and drop probability per segment and transient state (one report per segmentation)."""
     ws = _ws(spark, data_dir)
-    return _segment_absorption(ws)
+    return export.reported(ws, _segment_absorption(ws), export.write_segment_reports, export.ABSORPTION)
 
 
 def segment_expected_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected seconds to purchase and to drop per segment, from outcome-only chains."""
+    """Expected seconds to purchase and to drop per segment, from outcome-only chains (reports written)."""
     ws = _ws(spark, data_dir)
-    return segments.side_by_side(
-        ws.seg_outcomes,
-        SEG_KEYS,
-        "expected_time_seconds",
-        ("expected_time_seconds_purchase", "expected_time_seconds_drop"),
-    )
+    table = export.segment_values(ws, "expected_time_seconds")
+    return export.reported(ws, table, export.write_segment_reports, export.TIME)
 
 
 def segment_expected_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected transitions to purchase and to drop per segment, from outcome-only chains."""
+    """Expected transitions to purchase and to drop per segment, from outcome-only chains (reports written)."""
     ws = _ws(spark, data_dir)
-    return segments.side_by_side(
-        ws.seg_outcomes, SEG_KEYS, "expected_steps", ("expected_steps_purchase", "expected_steps_drop")
-    )
+    return export.reported(ws, export.segment_values(ws, "expected_steps"), export.write_segment_reports, export.STEPS)
 
 
 def all_category_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,31 +324,23 @@ def _item_report(ws: Workspace, min_sessions=None, purchase_flag="edges") -> Dat
 
 
 def item_absorption_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchase and drop probability of the top items by each probability, sorted by item."""
-    return _item_report(_ws(spark, data_dir)).orderBy("itemid")
-
-
-def _item_outcome_report(ws: Workspace, value: str, names) -> DataFrame:
-    top = items.top_item_set(items.top_items(ws.item_metrics(), ws.cfg.top_items))
-    out = ws.item_outcomes().join(F.broadcast(top), "itemid", "left_semi")
-    side = segments.side_by_side(out.withColumn("state", F.lit("START")), ["itemid"], value, names)
-    return top.join(side.drop("state"), "itemid", "left").orderBy("itemid")
+    """Purchase and drop probability of the top items by each probability, sorted by item (report written)."""
+    ws = _ws(spark, data_dir)
+    return export.reported(ws, ws.top_item_metrics, export.write_item_report, export.ABSORPTION).orderBy("itemid")
 
 
 def item_expected_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected seconds from START to purchase and to drop for each top item."""
-    return _item_outcome_report(
-        _ws(spark, data_dir),
-        "expected_time_seconds",
-        ("expected_time_seconds_purchase", "expected_time_seconds_drop"),
-    )
+    """Expected seconds from START to purchase and to drop for each top item (report written)."""
+    ws = _ws(spark, data_dir)
+    table = export.item_values(ws, "expected_time_seconds")
+    return export.reported(ws, table, export.write_item_report, export.TIME).orderBy("itemid")
 
 
 def item_expected_steps_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected transitions from START to purchase and to drop for each top item."""
-    return _item_outcome_report(
-        _ws(spark, data_dir), "expected_steps", ("expected_steps_purchase", "expected_steps_drop")
-    )
+    """Expected transitions from START to purchase and to drop for each top item (report written)."""
+    ws = _ws(spark, data_dir)
+    table = export.item_values(ws, "expected_steps")
+    return export.reported(ws, table, export.write_item_report, export.STEPS).orderBy("itemid")
 
 
 def item_full_chain_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,6 +416,9 @@ def model_from_stored_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = _stored_ws(spark, data_dir)
     sinks.write_parquet(ws.counts, ws.path("transition_counts"))
     sinks.write_parquet(ws.matrix, ws.path("transition_matrix"))
+    folder = ws.path("reports")
+    export.write_global_report(ws.absorption(), export.ABSORPTION, folder)
+    export.write_global_report(ws.steps(), export.STEPS, folder)
     return ws.absorption().join(ws.steps(), "state")
 
 
@@ -470,8 +458,14 @@ def stored_matrix_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_matrix_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome probabilities and expected steps of every solvable supplied matrix."""
-    sol = markov.solve_chains(_cells(spark, data_dir), ["matrix_id"])
+    """Outcome probabilities and expected steps of every solvable supplied matrix.
+
+    The others are listed with the reason in the report ``unsolved_matrices``.
+    """
+    ws = _ws(spark, data_dir)
+    sol = ws.stage(markov.solve_chains(_cells(spark, data_dir), ["matrix_id"]))
+    unsolved = sol.where(F.col("status") != "ok").select("matrix_id", "status").distinct()
+    sinks.write_parquet(unsolved, ws.path("reports/unsolved_matrices"))
     ok = sol.where((F.col("status") == "ok") & F.col("state").isNotNull())
     return ok.select(
         "matrix_id",
@@ -486,7 +480,3 @@ def absorbing_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each supplied matrix, which states reach PURCHASE or DROP and in how few transitions."""
     sol = markov.solve_chains(_cells(spark, data_dir), ["matrix_id"]).where(F.col("state").isNotNull())
     return sol.select("matrix_id", "state", F.col("hops").isNotNull().alias("reaches_absorbing"), "hops")
-
-
-def default_config() -> FunnelConfig:
-    return FunnelConfig()

@@ -372,7 +372,7 @@ seglab AS (
   UNION ALL SELECT r.visitorid, r.session_id, 'single_vs_multiple', u.category_span FROM roll r JOIN umx u USING (visitorid)
 ),
 segedges AS (
-  SELECT j.*, 'new_repeat' AS segmentation, CASE WHEN j.is_repeat THEN 'repeat' ELSE 'new' END AS segment FROM journeys j
+  SELECT j.*, 'new_repeat' AS segmentation, CASE WHEN j.is_repeat THEN 'repeat' WHEN NOT j.is_repeat THEN 'new' END AS segment FROM journeys j
   UNION ALL SELECT j.*, l.segmentation, l.segment FROM journeys j JOIN seglab l USING (visitorid, session_id)
 )"""
 

@@ -8,10 +8,9 @@ them several times, and the written table cuts a long lineage so a lost
 executor never forces sessionization to be recomputed.
 
 Journeys are also a shared table: they are stored under a folder keyed by a
-fingerprint of the input files and the parameters, and any later job over
-the same inputs and parameters reads that build instead of sessionizing the
-raw events again (as the batch pipeline's modelling steps read the journeys
-that its preparation step wrote).
+fingerprint of the application, the input files and the parameters, and later
+jobs of the same application over the same inputs and parameters read that
+build instead of sessionizing the raw events again.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelchain.config import DROP, PURCHASE, FunnelConfig
+from funnelchain.config import FunnelConfig
 from funnelchain.operators import cleaning, items, markov, quality, segments, sessions
 from funnelchain.sources import sinks, storage, tables
 
@@ -99,6 +98,11 @@ class Workspace:
     def enriched(self) -> DataFrame:
         return cleaning.enrich_events(self.normalized, self.item_category)
 
+    @cached_property
+    def uncategorized(self) -> DataFrame:
+        """Clean events for results that need no category: the item dimension is not read."""
+        return cleaning.event_time_features(self.normalized).withColumn("categoryid", F.lit(None).cast("bigint"))
+
     # ---- journeys ------------------------------------------------------------
     @cached_property
     def journeys(self) -> DataFrame:
@@ -118,17 +122,18 @@ class Workspace:
     def _build_journeys(self) -> DataFrame:
         return sessions.journeys(self.enriched, self.cfg, stage=self.stage)
 
-    # inputs that journeys are built from, and the version of the build: raise it
-    # whenever the journeys logic changes, so no build of older code is reused
     JOURNEY_INPUTS = ("web_events", *tables.PROPERTY_FILES)
-    JOURNEYS_FORMAT = "journeys-2"
 
     @property
     def journeys_dir(self) -> str:
-        """Shared folder of journeys builds for these input files and parameters."""
+        """Folder of the journeys that this application built from these input files and parameters.
+
+        Other applications may run other code, so their builds are never read.
+        """
         paths = [tables.table_path(self.data_dir, n) for n in self.JOURNEY_INPUTS]
         version = storage.input_version(self.spark, paths)
-        return storage.shared_table_dir(self.spark, "journeys", self.JOURNEYS_FORMAT, version, repr(self.cfg))
+        application = self.spark.sparkContext.applicationId
+        return storage.shared_table_dir(self.spark, "journeys", application, version, repr(self.cfg))
 
     # ---- global chain ----------------------------------------------------------
     @cached_property
@@ -215,6 +220,19 @@ class Workspace:
     def item_outcomes(self, min_sessions: int | None = None) -> DataFrame:
         return items.item_outcome_start_metrics(self.journeys, self.bridge, self.supported(min_sessions))
 
+    @cached_property
+    def top_item_metrics(self) -> DataFrame:
+        """Metrics of the items in either ranking (at most two lists long)."""
+        metrics = self.stage(self.item_metrics())
+        top = items.top_item_set(items.top_items(metrics, self.cfg.top_items))
+        return self.stage(metrics.join(F.broadcast(top), "itemid", "left_semi"))
+
+    @cached_property
+    def top_item_outcomes(self) -> DataFrame:
+        """Steps and seconds of the top items only."""
+        outcomes = items.item_outcome_start_metrics(self.journeys, self.bridge, F.broadcast(self.top_item_metrics))
+        return self.stage(outcomes.withColumn("state", F.lit("START")))
+
     # ---- reports -----------------------------------------------------------------
     def prep_summary(self) -> DataFrame:
         return quality.prep_summary(self.journeys, self.item_category)
@@ -227,6 +245,3 @@ class Workspace:
         cells = markov.transition_counts(self.journeys, ["has_purchase_in_session"])
         oc = segments.outcome_cells(cells, [])
         return segments.outcome_time_and_steps(oc, [], stage=self.stage)
-
-
-OUTCOME_COLUMNS = {PURCHASE: "purchase", DROP: "drop"}

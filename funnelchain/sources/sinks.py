@@ -85,10 +85,10 @@ def write_csv_report(df: DataFrame, path: str, order_by=None) -> str:
     return path
 
 
-def matrix_to_wide(matrix: DataFrame, states, label: str = "state", value: str = "prob") -> DataFrame:
-    """Long (from_state, to_state, prob) to one row per state and one column per state."""
-    wide = matrix.groupBy(F.col("from_state").alias(label)).pivot("to_state", list(states)).agg(F.first(value))
-    return wide.na.fill(0.0, subset=list(states)).orderBy(label)
+def matrix_to_wide(matrix: DataFrame, label: str = "state", value: str = "prob") -> DataFrame:
+    """Long (from_state, to_state, prob) to one row and one column per state, both sorted by name."""
+    wide = matrix.groupBy(F.col("from_state").alias(label)).pivot("to_state").agg(F.first(value))
+    return wide.na.fill(0.0).orderBy(label)
 
 
 def matrix_from_wide(wide: DataFrame, label: str | None = None) -> DataFrame:

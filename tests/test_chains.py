@@ -1,5 +1,6 @@
 """Transition matrices and the keyed absorbing-chain solver."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,13 +68,54 @@ def test_golden_counts(spark):
 
 def test_iterative_matches_direct(spark):
     counts = spark.createDataFrame(GOLDEN_COUNTS, "from_state string, to_state string, count bigint")
-    sol = markov.require_solved(markov.solve_chains(markov.transition_matrix(counts))).collect()
-    for r in sol:
-        for o in ("PURCHASE", "DROP"):
-            assert r.iterated[o] == pytest.approx(r.absorption[o], abs=1e-9)
+    chain = markov.transition_matrix(counts)
+    direct = {r.state: r.absorption for r in markov.require_solved(markov.solve_chains(chain)).collect()}
+    for r in markov.iterative_absorption(chain).collect():
+        assert r.absorption == pytest.approx(direct[r.state], abs=1e-9)
         assert r.iterations > 1
 
 
+def test_updates_until_settled_equal_a_plain_loop():
+    rng = np.random.default_rng(0)
+    for _ in range(50):
+        m = rng.random((3, 5)) * (rng.random((3, 5)) < 0.7)
+        m[:, -1] += 0.01
+        m /= m.sum(axis=1, keepdims=True)
+        q, r = m[:, :3], m[:, 3:]
+        x, updates, change = np.zeros_like(r), 0, 1
+        while change > markov.ITERATION_TOL:
+            new = q @ x + r
+            x, updates, change = new, updates + 1, np.abs(new - x).max()
+        value, made = markov.settled_values(q, r)
+        assert made == updates and np.allclose(value, x, atol=1e-13)
+
+
+def test_slow_chain_settles(spark):
+    """An exit probability of 1e-7 takes over 100 million updates."""
+    chain = matrix(spark, [("VIEW", "VIEW", 1 - 1e-7), ("VIEW", "DROP", 1e-7), ("DROP", "DROP", 1.0)])
+    row = markov.iterative_absorption(chain).collect()[0]
+    assert row.absorption["DROP"] == pytest.approx(1.0, abs=1e-4) and row.iterations > 10**8
+
+
+@pytest.mark.parametrize("leak", [0.0, 1e-6])
+def test_closed_loop_fails_whatever_is_selected(spark, leak):
+    loop = [("START", "VIEW", 0.5), ("START", "DROP", 0.5), ("DROP", "DROP", 1.0)]
+    loop += [("VIEW", "ADD_TO_CART", 1.0 - leak), ("ADD_TO_CART", "VIEW", 1.0 - leak)]
+    chain = matrix(spark, loop)
+    solved = markov.solve_chains(chain)
+    assert "singular" in markov.validate_matrices(chain).collect()[0].issues
+    holding = spark.createDataFrame([("VIEW", 1.0)], "state string, holding_seconds double")
+    for result in (
+        markov.absorption_probabilities(solved),
+        markov.expected_steps(solved).select("state"),
+        markov.fundamental_matrix(solved),
+        markov.expected_time(solved, holding),
+        markov.iterative_absorption(chain),
+    ):
+        with pytest.raises(Exception, match="cannot solve"):
+            result.collect()
+
+
 def test_fundamental_rows_sum_to_steps(spark):
     counts = spark.createDataFrame(GOLDEN_COUNTS, "from_state string, to_state string, count bigint")
     sol = markov.solve_chains(markov.transition_matrix(counts))
