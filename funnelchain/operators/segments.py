@@ -129,6 +129,14 @@ def session_segments(labels: DataFrame) -> DataFrame:
     return _unpivot_labels(labels, SESSION).select(*SESSION, "segmentation", "segment")
 
 
+def defined_segments(top: DataFrame) -> DataFrame:
+    """Every segment of the four segmentations, whether or not a session falls into it."""
+    fixed = {"new_repeat": ("new", "repeat"), "purchase_rate": ("low", "medium", "high"), "single_vs_multiple": ("single", "multiple")}
+    rows = [(segmentation, segment) for segmentation, names in fixed.items() for segment in names]
+    categories = top.select(F.lit("category"), F.concat(F.lit("category_"), F.col("categoryid").cast("string")))
+    return top.sparkSession.createDataFrame(rows, "segmentation string, segment string").union(categories)
+
+
 def segment_cells(journeys: DataFrame, labels: DataFrame, row_level_repeat: bool = True) -> DataFrame:
     """Edge counts and durations per (segmentation, segment, purchase flag, from, to).
 

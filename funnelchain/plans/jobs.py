@@ -9,13 +9,18 @@ write it under the run folder of the session's shared checkpoint location.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelchain.config import FunnelConfig
 from funnelchain.operators import analytics, cleaning, items, markov, quality, segments, sessions
 from funnelchain.plans import export
 from funnelchain.plans.workspace import SEG_KEYS, Workspace
 from funnelchain.sources import sinks, tables
+log = logging.getLogger(__name__)
+
 
 def _ws(spark, data_dir, **kw) -> Workspace:
     return Workspace(spark, data_dir, **kw)
@@ -403,6 +408,38 @@ def holding_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.holding_time_quantiles(_ws(spark, data_dir).journeys)
 
 
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that a visitor put into the cart and did not buy afterwards."""
+    return analytics.abandoned_carts(_ws(spark, data_dir).enriched)
+
+
+TRAINED_BEFORE = "2026-05-01T00:00:00Z"
+
+
+def holdout_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the chain of the sessions before May 2026 predict the purchases of later ones?"""
+    return analytics.holdout_calibration(_ws(spark, data_dir).journeys, TRAINED_BEFORE)
+
+
+def journeys_with_gap_720(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys of sessions that end after 12 hours of inactivity, for sparse event logs (written)."""
+    return _ws(spark, data_dir, cfg=FunnelConfig(gap_minutes=720)).journeys
+
+
+def segment_chain_validity_at_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every segment that is defined, with its sessions, edges and chain validity; empty ones are logged."""
+    ws = _ws(spark, data_dir)
+    defined = segments.defined_segments(ws.top_categories)
+    counted = segments.session_segments(ws.labels).groupBy(*SEG_KEYS).agg(F.count("*").alias("sessions"))
+    edges = ws.seg_cells.groupBy(*SEG_KEYS).agg(F.sum("count").alias("edges"))
+    valid = markov.validate_matrices(ws.seg_matrix, SEG_KEYS, ws.cfg.absorbing, ws.seg_solution)
+    out = defined.join(counted, SEG_KEYS, "left").join(edges, SEG_KEYS, "left").join(valid, SEG_KEYS, "left")
+    out = ws.stage(out.na.fill(0, ["sessions", "edges"]))
+    for r in out.where("sessions = 0").select(*SEG_KEYS).collect():  # as many rows as segments at most
+        log.warning("segment %s of %s has no sessions", r.segment, r.segmentation)
+    return out
+
+
 # ---- stored journeys ---------------------------------------------------------------
 
 
@@ -476,6 +513,27 @@ def stored_matrix_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def solve_wide_matrices(texts: DataFrame) -> DataFrame:
+    """Validate and solve matrices given as wide CSV texts (``matrix_id``, ``csv``).
+
+    One row per transient state of a solved matrix; a single row without a state
+    for one that cannot be solved. A bad matrix does not stop the others.
+    """
+    cells = sinks.cells_from_wide_text(texts).groupBy("matrix_id", "from_state", "to_state").agg(F.sum("prob").alias("prob"))
+    sol = markov.solve_chains(cells, ["matrix_id"])
+    solved = sol.where((F.col("status") == "ok") & F.col("state").isNotNull()).select(
+        "matrix_id",
+        "state",
+        F.try_element_at("absorption", F.lit("PURCHASE")).alias("purchase_prob"),
+        F.try_element_at("absorption", F.lit("DROP")).alias("drop_prob"),
+        "expected_steps",
+    )
+    report = markov.validate_matrices(cells, ["matrix_id"], solution=sol)
+    return report.join(solved, "matrix_id", "left").select(
+        "matrix_id", "state", "valid", "issues", "purchase_prob", "drop_prob", "expected_steps"
+    )
+
+
 def absorbing_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each supplied matrix, which states reach PURCHASE or DROP and in how few transitions."""
     sol = markov.solve_chains(_cells(spark, data_dir), ["matrix_id"]).where(F.col("state").isNotNull())

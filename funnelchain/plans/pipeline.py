@@ -8,14 +8,16 @@ persisted as Parquet once and every model reads them from there.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelchain.config import FunnelConfig
 from funnelchain.operators import markov, quality
 from funnelchain.plans import export
-from funnelchain.plans.workspace import Workspace
-from funnelchain.sources import sinks
+from funnelchain.plans.workspace import SEG_KEYS, Workspace
+from funnelchain.sources import sinks, storage, tables
 
 
 def global_report(spark: SparkSession, data_dir: str, cfg: FunnelConfig | None = None) -> DataFrame:
@@ -24,13 +26,21 @@ def global_report(spark: SparkSession, data_dir: str, cfg: FunnelConfig | None =
     return ws.absorption().join(ws.steps(), "state")
 
 
-def run(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: FunnelConfig | None = None) -> Workspace:
+def run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: FunnelConfig | None = None, **sources: DataFrame
+) -> Workspace:
     """Run all steps into ``out_dir`` and return the workspace whose tables read the written outputs.
 
     Every step runs from the raw inputs, journeys included: a shared journeys
-    build is not reused here.
+    build is not reused here. ``sources`` (``events_source``, ``properties_source``)
+    replace the raw tables of ``data_dir``. A folder takes the results of one set
+    of input files and parameters only.
     """
-    ws = Workspace(spark, data_dir, cfg, out_dir=out_dir, share_journeys=False)
+    ws = Workspace(spark, data_dir, cfg, out_dir=out_dir, share_journeys=False, **sources)
+    if out_dir and not sources:
+        paths = [tables.table_path(data_dir, n) for n in Workspace.JOURNEY_INPUTS]
+        made_from = f"{storage.input_version(spark, paths)} {ws.cfg!r}"
+        sinks.claim_folder(spark, out_dir, hashlib.sha1(made_from.encode()).hexdigest())
     # each written table replaces the lazily built one, so later steps read it
     ws.__dict__["item_category"] = sinks.materialize_parquet(ws.item_category, ws.path("item_category"))
     ws.__dict__["enriched"] = sinks.materialize_parquet(ws.enriched, ws.path("enriched_events"))
@@ -64,5 +74,34 @@ def end_to_end_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     preparation summary, validation and model reports, and the global,
     segment and item CSV reports.
     """
-    ws = run(spark, data_dir, out_dir)
-    return ws.absorption().join(ws.steps(), "state")
+    if out_dir is None:
+        ws = run(spark, data_dir)
+        return ws.absorption().join(ws.steps(), "state")
+
+    def build() -> DataFrame:
+        ws = run(spark, data_dir, out_dir)
+        return ws.absorption().join(ws.steps(), "state")
+
+    return sinks.written_once(spark, f"{out_dir}/results", build)
+
+
+def run_from_csv(spark: SparkSession, events: list[str], properties: list[str], out_dir: str | None = None) -> DataFrame:
+    """All steps on CSV exports of the events and of the property log.
+
+    Returns the absorption results together: ``segmentation, member, state,
+    purchase_prob, drop_prob`` for the global chain, every segment and the top items.
+    """
+    ws = run(
+        spark,
+        "",
+        out_dir,
+        events_source=tables.read_events_csv(spark, events),
+        properties_source=tables.read_item_properties_csv(spark, properties),
+    )
+    columns = ["segmentation", "member", "state", "purchase_prob", "drop_prob"]
+    one = ws.absorption().withColumns({"segmentation": F.lit("global"), "member": F.lit("all")})
+    segment = markov.absorption_probabilities(ws.seg_solution, SEG_KEYS).withColumnRenamed("segment", "member")
+    item = ws.top_item_metrics.withColumnRenamed("itemid", "member").withColumns(
+        {"segmentation": F.lit("item"), "state": F.lit("START")}
+    )
+    return one.select(columns).union(segment.select(columns)).union(item.select(columns))

@@ -32,7 +32,8 @@ class Workspace:
 
     ``out_dir`` is where written tables go; by default a new folder under the
     session's shared checkpoint location. ``journeys_source`` replaces the
-    journeys built from raw events by a given DataFrame (a stored file).
+    journeys built from raw events by a given DataFrame (a stored file);
+    ``events_source`` and ``properties_source`` replace the raw tables.
     With ``share_journeys`` (the default unless ``out_dir`` is given) a
     completed journeys build of the same inputs and parameters is reused.
     """
@@ -46,7 +47,11 @@ class Workspace:
         journeys_source: DataFrame | None = None,
         materialize: bool = True,
         share_journeys: bool | None = None,
+        events_source: DataFrame | None = None,
+        properties_source: DataFrame | None = None,
     ):
+        if events_source is not None:
+            self.raw_events, self.properties, share_journeys = events_source, properties_source, False
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg or FunnelConfig()
@@ -114,7 +119,7 @@ class Workspace:
         if self.share_journeys:
             out = sinks.shared_build(self.spark, self.journeys_dir, self._build_journeys)
         else:
-            out = sinks.materialize_parquet(self._build_journeys(), self.path("journeys"))
+            out = sinks.written_once(self.spark, self.path("journeys"), self._build_journeys)
         # the build's intermediates are read by nothing once journeys are written
         sinks.remove_folders(self.spark, self._staged_paths[mark:])
         return out

@@ -37,6 +37,24 @@ def materialize_parquet(df: DataFrame, path: str, reuse: bool = True) -> DataFra
     return spark.read.parquet(path)
 
 
+def written_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``; it is built only if no earlier write there was completed."""
+    if not _has_success(spark, path):
+        write_parquet(build(), path)
+    return spark.read.parquet(path)
+
+
+def claim_folder(spark: SparkSession, folder: str, version: str) -> None:
+    """Note in ``folder`` which inputs and parameters its tables come from; fail if others are noted."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    noted = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_made_from")
+    fs = noted.getFileSystem(conf)
+    found = [s.getPath().getName() for s in fs.listStatus(noted)] if fs.exists(noted) else []
+    if found and found != [version]:
+        raise ValueError(f"{folder} holds the results of other inputs or parameters")
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(noted, version))
+
+
 def completed_builds(spark: SparkSession, folder: str) -> list[str]:
     """Sub-folders of ``folder`` whose write completed (they hold _SUCCESS), sorted by name."""
     jvm = spark.sparkContext._jvm
@@ -100,3 +118,23 @@ def matrix_from_wide(wide: DataFrame, label: str | None = None) -> DataFrame:
         .unpivot("from_state", states, "to_state", "prob")
         .withColumn("prob", F.col("prob").cast("double"))
     )
+
+
+def cells_from_wide_text(texts: DataFrame) -> DataFrame:
+    """Long cells (matrix_id, from_state, to_state, prob) of labelled square CSV texts.
+
+    ``texts`` has ``matrix_id`` and ``csv``: a header of column labels behind an
+    empty or named first field, then a line for each row label. Labels hold no
+    commas or line breaks. A label without a row keeps its column: its cells
+    with the other rows, 0 included, are all there.
+    """
+    lines = texts.select("matrix_id", F.filter(F.split("csv", "\r?\n"), lambda x: x != "").alias("lines"))
+    fields = lines.select(
+        "matrix_id",
+        F.split(F.get("lines", F.lit(0)), ",").alias("labels"),
+        F.explode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("line"),
+    ).withColumn("fields", F.split("line", ","))
+    cell = F.posexplode(F.slice("fields", 2, F.size("labels") - 1)).alias("at", "prob")
+    return fields.select("matrix_id", "labels", F.get("fields", F.lit(0)).alias("from_state"), cell).select(
+        "matrix_id", "from_state", F.get("labels", F.col("at") + 1).alias("to_state"), F.col("prob").cast("double").alias("prob")
+    )

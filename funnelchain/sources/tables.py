@@ -65,8 +65,14 @@ def read_stored_journeys(spark: SparkSession, data_dir: str, name: str = "stored
 
 
 def _csv_by_name(spark: SparkSession, paths, schema) -> DataFrame:
-    raw = spark.read.option("header", True).csv(list(paths) if not isinstance(paths, str) else paths)
-    return raw.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Columns of ``schema`` from CSV files with a header, found by name.
+
+    Quoted fields may hold commas, doubled quotes and line breaks. Empty fields
+    are null; every other text is kept as it is, blanks at its ends included.
+    """
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    raw = reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    return raw.select([F.nullif(F.col(f.name), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_events_csv(spark: SparkSession, paths) -> DataFrame:
