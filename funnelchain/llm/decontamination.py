@@ -11,18 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelchain.llm.shingles import PUNCTUATION, shingles, word_hashes
+from funnelchain.llm.workers import python_ready
 
 #: Characters of benchmark items that are sent to every worker at a time.
 BLOCK_CHARACTERS = 16_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
+def plain_words(text: str) -> np.ndarray:
+    """Hashes of the words, whatever their case and punctuation."""
+    return word_hashes(text.lower(), PUNCTUATION)
+
+
 class Seeds:
     """N-grams of a block of items: where each occurs, found quickly in a text."""
 
     def __init__(self, items: list[tuple[int, str]], size: int):
         self.ids = [i for i, _ in items]
-        self.words = [word_hashes(t, PUNCTUATION) for _, t in items]
+        self.words = [plain_words(t) for _, t in items]
         grams = [shingles(w, size) for w in self.words]
         gram = np.concatenate([np.empty(0, np.uint64), *grams])
         order = np.argsort(gram, kind="stable")
@@ -123,7 +129,7 @@ def benchmark_copies(
     ignored. Items are sent to the workers in blocks, with one pass of the corpus
     for each.
     """
-    texts = docs.where("text is not null").select("doc_id", "text")
+    texts = python_ready(docs).where("text is not null").select("doc_id", "text")
     context = docs.sparkSession.sparkContext
 
     def matches(block: list[tuple[int, str]]) -> DataFrame:
@@ -134,7 +140,7 @@ def benchmark_copies(
             for batch in batches:
                 found = [np.empty(0, np.uint64)]
                 for text in batch["text"]:
-                    grams = shingles(word_hashes(text, PUNCTUATION), size)
+                    grams = shingles(plain_words(text), size)
                     found.append(grams[every.value.hits(grams)])
                 gram, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pd.DataFrame({"gram": gram.view(np.int64), "n": n})
@@ -149,7 +155,7 @@ def benchmark_copies(
             for batch in batches:
                 out = []
                 for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                    words = word_hashes(text, PUNCTUATION)
+                    words = plain_words(text)
                     grams = shingles(words, size)
                     at = s.hits(grams)
                     if len(at):

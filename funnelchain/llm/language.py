@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelchain.llm.shingles import SPACE, word_hashes
+from funnelchain.llm.workers import python_ready
 
 #: Words in a chain; longer texts are labelled in several chains.
 CHAIN = 64
@@ -240,14 +241,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     columns are ignored.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select("doc_id", language_of(F.col("text"), held).alias("found")).select("doc_id", "found.*")
+    return python_ready(docs).select("doc_id", language_of(F.col("text"), held).alias("found")).select("doc_id", "found.*")
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
     """The rows of ``docs`` of whose words at least ``least_score`` are in one language of the model."""
     held = docs.sparkSession.sparkContext.broadcast(model)
     found = language_of(F.col("text"), held)
-    return docs.where((found["lang_pred"] != "und") & (found["score"] >= least_score))
+    return python_ready(docs).where((found["lang_pred"] != "und") & (found["score"] >= least_score))
 
 
 def is_held_out() -> Column:

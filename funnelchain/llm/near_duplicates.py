@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from funnelchain.llm.components import components
 from funnelchain.llm.scratch import Scratch
 from funnelchain.llm.shingles import mix, shingle_set, word_hashes
+from funnelchain.llm.workers import python_ready
 
 #: Shingles of a family that one task compares; larger families are compared block by block.
 BLOCK_SHINGLES = 1_000_000
@@ -126,7 +127,7 @@ def fingerprints(texts: DataFrame, size: int, bands: int, rows: int, signer: Cal
                 ["id", "n_shingles", "set_a", "set_b", "bands"]
             ]
 
-    return texts.mapInPandas(run, "id long, n_shingles long, set_a long, set_b long, bands array<long>")
+    return python_ready(texts).mapInPandas(run, "id long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
 def confirmed_links(texts: DataFrame, families: DataFrame, size: int, threshold: float) -> DataFrame:

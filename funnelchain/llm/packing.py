@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from funnelchain.llm.tokens import whole_tokens, worker_encoder
+from funnelchain.llm.workers import python_ready
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -164,4 +165,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
         if len(stream.ids):
             yield stream.take(last=True)
 
-    return docs.select("doc_id", "text").mapInPandas(pack, PIECES)
+    return python_ready(docs).select("doc_id", "text").mapInPandas(pack, PIECES)

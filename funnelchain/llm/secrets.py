@@ -10,6 +10,8 @@ import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 
+from funnelchain.llm.workers import python_ready
+
 #: Known forms: pattern, the group that is measured and its least length.
 FORMS = {
     "assign": (
@@ -103,4 +105,4 @@ def find_secrets(docs: DataFrame, context: int = 1000, novelty: float = 0.7) ->
             out = pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "n_novel", "base_sha256", "spans"])
             yield out.assign(doc_id=batch["doc_id"])[["doc_id", *out.columns]]
 
-    return docs.select("doc_id", "text").mapInPandas(scan, SPANS)
+    return python_ready(docs).select("doc_id", "text").mapInPandas(scan, SPANS)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelchain.llm.tokens import whole_tokens, worker_encoder
+from funnelchain.llm.workers import python_ready
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:
@@ -27,6 +28,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> Dat
 
     text = F.coalesce("text", F.lit(""))
     return (
-        docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), n_tokens(text).alias("n_tokens"))
+        python_ready(docs).select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), n_tokens(text).alias("n_tokens"))
         .withColumn("over_limit", F.col("n_tokens") > limit)
     )

@@ -25,7 +25,7 @@ def test_alignment_equals_textbook_recurrence():
 def test_finds_exact_and_edited_copies_only(spark, monkeypatch):
     """Items and documents are made up for the test."""
     rng = random.Random(2)
-    words = lambda n: [f"w{rng.randrange(400)}" for _ in range(n)]
+    words = lambda n: [f"é{rng.randrange(400)}" for _ in range(n)]
     items = [words(30) for _ in range(20)]
     rows, planted = [], set()
     for i in range(300):
