@@ -110,20 +110,23 @@ def revealing_terms(docs: DataFrame, scratch: Scratch, reach: int, disclosure: f
         F.concat(near_terms(F.col("text"), before, reach), near_terms(F.col("text"), s["end"], reach)).alias("terms"),
     )
     seen = scratch.table(seen)
+    total = docs.count()
+
+    def gives_away(with_word: str) -> Column:
+        information = F.log(total / F.col("with_value"))
+        mutual = information + F.log(F.col("with_both") / F.col(with_word))
+        return (mutual > 0) & (mutual >= disclosure * information)
+
     by_value = seen.select("value", "doc_id").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
     near = seen.select("doc_id", "value", F.explode("terms").alias("term"))
-    both = near.select("value", F.col("term.value").alias("word"), "doc_id").distinct().groupBy("value", "word")
-    pairs = scratch.table(both.agg(F.count("*").alias("with_both")).where(F.col("with_both") >= support))
+    beside = near.select("value", F.col("term.value").alias("word"), "doc_id").distinct()
+    both = beside.groupBy("value", "word").agg(F.count("*").alias("with_both")).where(F.col("with_both") >= support)
+    # a word is in at least as many documents as it stands beside any value: common words are out before the corpus is counted
+    beside_any = beside.select("word", "doc_id").distinct().groupBy("word").agg(F.count("*").alias("beside_any"))
+    pairs = scratch.table(both.join(beside_any, "word").join(by_value, "value").where(gives_away("beside_any")))
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("word"))
     by_word = words.join(pairs.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("with_word"))
-    information = F.log(F.lit(docs.count()) / F.col("with_value"))
-    mutual = information + F.log(F.col("with_both") / F.col("with_word"))
-    telling = (
-        pairs.join(by_word, "word")
-        .join(by_value, "value")
-        .where((mutual > 0) & (mutual >= disclosure * information))
-        .select("value", "word")
-    )
+    telling = pairs.join(by_word, "word").where(gives_away("with_word")).select("value", "word")
     return (
         near.withColumn("word", F.col("term.value"))
         .join(telling, ["value", "word"], "left_semi")
