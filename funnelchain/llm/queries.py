@@ -13,6 +13,7 @@ from funnelchain.llm.packing import pack_documents
 from funnelchain.llm.personal_data import find_personal_data
 from funnelchain.llm.quality import judge_quality
 from funnelchain.llm.repeated_paragraphs import repeated_paragraphs
+from funnelchain.llm.repeated_passages import repeated_passages
 from funnelchain.llm.secrets import find_secrets
 from funnelchain.llm.token_counts import count_tokens
 
@@ -41,8 +42,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_document_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paragraphs of 40 words or more that occur in the documents more than once, exactly or nearly."""
-    return repeated_paragraphs(table(spark, data_dir, "documents"))
+    """Passages of 40 words or more that occur in the documents more than once.
+
+    Whole lines that repeat exactly or nearly have a ``paragraph``; passages that repeat
+    exactly, inside lines or across them, have a ``first_word`` and ``n_words``.
+    """
+    docs = table(spark, data_dir, "documents")
+    return repeated_paragraphs(docs).unionByName(repeated_passages(docs), allowMissingColumns=True)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
