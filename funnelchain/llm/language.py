@@ -193,15 +193,16 @@ def train(texts: list[str], langs: list[str], rounds: int = 150, seed: int = 5)
     return LanguageModel(languages, weights, moves)
 
 
-def learn_languages(labelled: DataFrame, per_language: int = 400, most_languages: int = 200) -> LanguageModel:
-    """A model of the most frequent values of ``lang``, from about ``per_language`` texts of each.
+def learn_languages(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
+    """A model of every value of ``lang``, from about ``per_language`` texts of each.
 
     The texts are chosen by a hash of their id, so the sample is the same each
-    time; it bounds what the driver holds. Rows without text or lang are left out.
+    time; what the driver holds grows with the number of languages, not of texts.
+    Rows without text or lang are left out.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
-    share = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) + 1) / (1 << 20)
+    counts = labelled.groupBy("lang").count()
+    share = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
     chosen = labelled.join(F.broadcast(counts), "lang").where(share * F.col("count") <= per_language)
     rows = chosen.select("doc_id", "text", "lang").collect()
     rows.sort(key=lambda r: (r.doc_id is None, r.doc_id, r.text))

@@ -1,6 +1,7 @@
 import itertools
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from funnelchain.llm.language import forward_backward, identify_languages, is_held_out, learn_languages
 from funnelchain.llm.queries import document_languages
@@ -43,6 +44,13 @@ def test_code_switched_and_odd_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_large_and_rare_languages_are_learned(spark):
+    many = spark.range(1 << 23).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.lit("aa").alias("lang"))
+    assert learn_languages(many, per_language=4).languages == ["aa"]
+    rare = spark.createDataFrame([(i, " ", f"l{i:03}", "") for i in range(210)], SCHEMA)
+    assert learn_languages(rare).languages == [f"l{i:03}" for i in range(210)]
+
+
 def test_held_out_accuracy(spark, data_root):
     found = document_languages(spark, f"{data_root}/sf0.01")
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where(is_held_out()).select("doc_id", "lang")
