@@ -16,6 +16,8 @@ from funnelchain.llm.repeated_paragraphs import repeated_paragraphs
 from funnelchain.llm.repeated_passages import repeated_passages
 from funnelchain.llm.secrets import find_secrets
 from funnelchain.llm.token_counts import count_tokens
+from funnelchain.llm.vector_codes import vector_codes
+from funnelchain.llm.vector_search import top_products
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +78,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     found = identify_languages(docs, learn_languages(docs.where(~is_held_out())))
     return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "second_lang", "second_share")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector of the embeddings as a code of 16 parts."""
+    return vector_codes(table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every 50th vector with all others."""
+    embeddings = table(spark, data_dir, "embeddings")
+    return top_products(embeddings, embeddings.where("vec_id % 50 = 0"))
