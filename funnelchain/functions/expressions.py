@@ -49,7 +49,9 @@ def whole_number(text) -> Column:
     before = F.when(point > 0, F.rpad(F.substring(digits, F.lit(1), point), F.least(point, F.lit(60)), "0")).otherwise("0")
     behind = F.when(point > 0, F.substring(digits, point + 1, F.length(digits))).otherwise(digits)
     number = F.concat(part(1), before).try_cast("decimal(38,0)").try_cast("bigint")
-    return F.when(t.rlike(form) & (F.length(digits) > 0) & ~behind.rlike("[1-9]"), number)
+    parsed = F.when(t.rlike(form) & (F.length(digits) > 0) & ~behind.rlike("[1-9]"), number)
+    # nearly all values are plain digits, which need none of the above
+    return F.when(t.rlike("^[0-9]{1,18}$"), t.try_cast("bigint")).otherwise(parsed)
 
 
 def micros(ts) -> Column:

@@ -82,7 +82,12 @@ def chain_labels(cells: DataFrame, keys=()) -> DataFrame:
 
 
 def transition_matrix(
-    counts: DataFrame, keys=(), absorbing=ABSORBING, states=None, absorbing_col: str | None = None
+    counts: DataFrame,
+    keys=(),
+    absorbing=ABSORBING,
+    states=None,
+    absorbing_col: str | None = None,
+    dead_ends: bool = False,
 ) -> DataFrame:
     """Row-stochastic matrix of each chain, one row per ordered pair of its states.
 
@@ -92,7 +97,7 @@ def transition_matrix(
     is the identity whatever its counts. The absorbing list is fixed, or read
     per chain from the array column ``absorbing_col`` (kept in the output).
     The job fails, naming the chain, if a non-absorbing state has no outgoing
-    edge. The label set of a chain is bounded by the state vocabulary, so
+    edge; with ``dead_ends`` such a state gets a row of zeros. The label set of a chain is bounded by the state vocabulary, so
     expanding it to all pairs is cheap.
     """
     keys = _keys(keys)
@@ -120,9 +125,9 @@ def transition_matrix(
     else:
         is_abs = F.col("from_state").isin(*absorbing)
     prob = F.when(is_abs, F.when(F.col("from_state") == F.col("to_state"), 1.0).otherwise(0.0)).otherwise(
-        F.col("count") / total
+        F.when(total == 0, 0.0).otherwise(F.try_divide("count", total)) if dead_ends else F.col("count") / total
     )
-    no_exit = ~is_abs & (total == 0)
+    no_exit = F.lit(False) if dead_ends else ~is_abs & (total == 0)
     m = m.withColumn(
         "prob",
         fail_when(
@@ -302,6 +307,12 @@ def solve_chains(matrix: DataFrame, keys=(), absorbing=ABSORBING, absorbing_col:
     return solved
 
 
+def unsolved_chains(solution: DataFrame, keys) -> DataFrame:
+    """Keys of the chains in which some transient state cannot reach absorption, or that have no absorbing state."""
+    stuck = F.col("state").isNotNull() & ((F.col("status") != "ok") | F.col("hops").isNull())
+    return solution.where(stuck | (F.col("status") == "no_absorbing")).select(*keys).distinct()
+
+
 def require_solved(solution: DataFrame, keys=()) -> DataFrame:
     """Transient-state rows of solvable chains; the job fails, naming the chain, otherwise.
 

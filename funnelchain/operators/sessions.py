@@ -282,6 +282,58 @@ def _kept_positions(k: DataFrame, attrs: DataFrame | None = None) -> DataFrame:
     )
 
 
+def value_steps(enriched: DataFrame, value: str, cfg: FunnelConfig = DEFAULT, stage=_same) -> DataFrame:
+    """Steps of kept sessions from one ``value`` to the next, up to the first purchase.
+
+    A session's path is START, the value of each of its events up to and including
+    the first purchase, and PURCHASE or DROP. Events without a value are skipped and
+    runs of one value count once. Returns ``visitorid, session_id, from_value, to_value``
+    with values as text, a row for each step.
+    """
+    ev = stage(sliced_events(enriched, cfg))
+    slices = stage(slice_sessions(ev, cfg))
+    stats = session_stats(slices).where(F.col("event_count") >= cfg.min_events)
+    in_session = slices.select("visitorid", "chunk", "session_id").join(
+        stats.select("visitorid", "session_id", "fp_t"), ["visitorid", "session_id"]
+    )
+    w = _slice_window()
+    # of several purchases at the first purchase's time, only the first one counts
+    second_buy = (F.col("prio") == 2) & F.coalesce(F.lag("prio").over(w) == 2, F.lit(False))
+    before_cut = F.col("fp_t").isNull() | (F.col("t_us") < F.col("fp_t")) | ((F.col("t_us") == F.col("fp_t")) & ~F.col("second_buy"))
+    kept = (
+        ev.withColumn("second_buy", second_buy)
+        .join(in_session, ["visitorid", "chunk"])
+        .where(before_cut & F.col(value).isNotNull())
+        .select("visitorid", "chunk", "session_id", *_ORDER, F.col(value).cast("string").alias("to_value"))
+    )
+    kept = stage(
+        kept.withColumn("before", F.lag("to_value").over(w)).withColumn("last", F.lead("to_value").over(w).isNull())
+    )
+    session = Window.partitionBy("visitorid", "session_id").orderBy("chunk")
+    ends = kept.where("last").select(
+        "visitorid",
+        "session_id",
+        "chunk",
+        F.col("to_value").alias("value"),
+        F.lag("to_value").over(session).alias("earlier"),
+        F.lead("to_value").over(session).isNull().alias("final"),
+    )
+    before = F.coalesce("before", "earlier")
+    within = (
+        kept.join(ends.select("visitorid", "chunk", "earlier"), ["visitorid", "chunk"])
+        .where(before.isNull() | (before != F.col("to_value")))
+        .select("visitorid", "session_id", F.coalesce(before, F.lit(START)).alias("from_value"), "to_value")
+    )
+    final = ends.where("final").select("visitorid", "session_id", "value")
+    outcome = stats.join(final, ["visitorid", "session_id"], "left").select(
+        "visitorid",
+        "session_id",
+        F.coalesce("value", F.lit(START)).alias("from_value"),
+        F.when(F.col("fp_t").isNull(), DROP).otherwise(PURCHASE).alias("to_value"),
+    )
+    return within.union(outcome)
+
+
 def collapsed_states(enriched: DataFrame, cfg: FunnelConfig = DEFAULT, stage=_same) -> DataFrame:
     """First event of each run of equal states in kept sessions, cut after the first purchase."""
     kept, _ = _kept_states(enriched, cfg, stage)

@@ -128,6 +128,15 @@ def item_values(ws, value: str) -> DataFrame:
 ABSORPTION, STEPS, TIME = "absorption_probabilities", "expected_steps_to_absorption", "expected_time_to_absorption"
 
 
+def write_item_reports(ws, folder: str) -> list[str]:
+    """The 3 reports of the top items."""
+    return [
+        *write_item_report(ws.top_item_metrics, ABSORPTION, folder),
+        *write_item_report(item_values(ws, "expected_time_seconds"), TIME, folder),
+        *write_item_report(item_values(ws, "expected_steps"), STEPS, folder),
+    ]
+
+
 def write_reports(ws, folder: str) -> list[str]:
     """Write the 2 global, 4 x 3 segment and 3 item CSV reports; returns the paths."""
     segment = lambda table: ws.stage(table)  # computed once, then cut into a file for each segmentation
@@ -137,9 +146,7 @@ def write_reports(ws, folder: str) -> list[str]:
         *write_segment_reports(segment(markov.absorption_probabilities(ws.seg_solution, SEG_KEYS)), ABSORPTION, folder),
         *write_segment_reports(segment(segment_values(ws, "expected_time_seconds")), TIME, folder),
         *write_segment_reports(segment(segment_values(ws, "expected_steps")), STEPS, folder),
-        *write_item_report(ws.top_item_metrics, ABSORPTION, folder),
-        *write_item_report(item_values(ws, "expected_time_seconds"), TIME, folder),
-        *write_item_report(item_values(ws, "expected_steps"), STEPS, folder),
+        *write_item_reports(ws, folder),
     ]
 
 

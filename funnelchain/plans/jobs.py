@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelchain.config import FunnelConfig
-from funnelchain.operators import analytics, cleaning, items, markov, quality, segments, sessions
-from funnelchain.plans import export
+from funnelchain.operators import analytics, attribution, cleaning, items, markov, memory, quality, segments, sessions
+from funnelchain.plans import export, stored_model
 from funnelchain.plans.workspace import SEG_KEYS, Workspace
 from funnelchain.sources import sinks, tables
 log = logging.getLogger(__name__)
@@ -440,6 +440,25 @@ def segment_chain_validity_at_scale(spark: SparkSession, data_dir: str) -> DataF
     return out
 
 
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors by the week of their first session, with the share that returns in each later week."""
+    return analytics.retention_cohorts(session_bounds(spark, data_dir))
+
+
+def category_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases credited to the item categories on the way to them, by their removal effects."""
+    ws = _ws(spark, data_dir)
+    steps = sessions.value_steps(ws.enriched, "categoryid", ws.cfg, stage=ws.stage)
+    found = attribution.attributed_purchases(steps, stage=ws.stage)
+    return found.withColumn("value", F.col("value").cast("bigint")).withColumnRenamed("value", "categoryid")
+
+
+def path_memory_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the state before the present one changes where visitors go next, and their purchase probability."""
+    ws = _ws(spark, data_dir)
+    return memory.path_memory(ws.journeys, ws.absorption(), stage=ws.stage)
+
+
 # ---- stored journeys ---------------------------------------------------------------
 
 
@@ -480,6 +499,12 @@ def stored_journeys_item_report(spark: SparkSession, data_dir: str) -> DataFrame
     return _item_report(ws, STORED_MIN_ITEM_SESSIONS, "edges").orderBy("itemid")
 
 
+def full_model_from_stored_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All chains, segments and reports of a stored journeys file; unsolvable chains don't stop the run."""
+    cfg = FunnelConfig(min_item_sessions=STORED_MIN_ITEM_SESSIONS)
+    return stored_model.model_stored_journeys(spark, tables.read_stored_journeys(spark, data_dir), cfg=cfg)
+
+
 # ---- supplied matrices -----------------------------------------------------------
 
 
@@ -517,10 +542,12 @@ def solve_wide_matrices(texts: DataFrame) -> DataFrame:
     """Validate and solve matrices given as wide CSV texts (``matrix_id``, ``csv``).
 
     One row per transient state of a solved matrix; a single row without a state
-    for one that cannot be solved. A bad matrix does not stop the others.
+    for one that cannot be solved. A bad matrix does not stop the others. The
+    validation report and the absorption and steps reports are written.
     """
+    ws = _ws(texts.sparkSession, "")
     cells = sinks.cells_from_wide_text(texts).groupBy("matrix_id", "from_state", "to_state").agg(F.sum("prob").alias("prob"))
-    sol = markov.solve_chains(cells, ["matrix_id"])
+    sol = ws.stage(markov.solve_chains(cells, ["matrix_id"]))
     solved = sol.where((F.col("status") == "ok") & F.col("state").isNotNull()).select(
         "matrix_id",
         "state",
@@ -528,7 +555,10 @@ def solve_wide_matrices(texts: DataFrame) -> DataFrame:
         F.try_element_at("absorption", F.lit("DROP")).alias("drop_prob"),
         "expected_steps",
     )
-    report = markov.validate_matrices(cells, ["matrix_id"], solution=sol)
+    report = ws.stage(markov.validate_matrices(cells, ["matrix_id"], solution=sol))
+    report.write.json(ws.path("reports/validation_report"))
+    for name, values in {export.ABSORPTION: ["drop_prob", "purchase_prob"], export.STEPS: ["expected_steps"]}.items():
+        solved.select("matrix_id", "state", *values).write.csv(ws.path(f"reports/{name}"), header=True)
     return report.join(solved, "matrix_id", "left").select(
         "matrix_id", "state", "valid", "issues", "purchase_prob", "drop_prob", "expected_steps"
     )

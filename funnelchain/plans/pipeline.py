@@ -27,18 +27,23 @@ def global_report(spark: SparkSession, data_dir: str, cfg: FunnelConfig | None =
 
 
 def run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: FunnelConfig | None = None, **sources: DataFrame
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cfg: FunnelConfig | None = None,
+    inputs: list[str] | None = None,
+    **sources: DataFrame,
 ) -> Workspace:
     """Run all steps into ``out_dir`` and return the workspace whose tables read the written outputs.
 
     Every step runs from the raw inputs, journeys included: a shared journeys
     build is not reused here. ``sources`` (``events_source``, ``properties_source``)
-    replace the raw tables of ``data_dir``. A folder takes the results of one set
-    of input files and parameters only.
+    replace the raw tables of ``data_dir``; ``inputs`` are the files that they read.
+    A folder takes the results of one set of input files and parameters only.
     """
     ws = Workspace(spark, data_dir, cfg, out_dir=out_dir, share_journeys=False, **sources)
-    if out_dir and not sources:
-        paths = [tables.table_path(data_dir, n) for n in Workspace.JOURNEY_INPUTS]
+    if out_dir:
+        paths = inputs or [tables.table_path(data_dir, n) for n in Workspace.JOURNEY_INPUTS]
         made_from = f"{storage.input_version(spark, paths)} {ws.cfg!r}"
         sinks.claim_folder(spark, out_dir, hashlib.sha1(made_from.encode()).hexdigest())
     # each written table replaces the lazily built one, so later steps read it
@@ -91,10 +96,12 @@ def run_from_csv(spark: SparkSession, events: list[str], properties: list[str],
     Returns the absorption results together: ``segmentation, member, state,
     purchase_prob, drop_prob`` for the global chain, every segment and the top items.
     """
+    files = [sorted(f for same in tables.csv_headers(spark, paths).values() for f in same) for paths in (events, properties)]
     ws = run(
         spark,
         "",
         out_dir,
+        inputs=[*files[0], *files[1]],
         events_source=tables.read_events_csv(spark, events),
         properties_source=tables.read_item_properties_csv(spark, properties),
     )

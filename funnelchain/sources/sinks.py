@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -120,20 +120,28 @@ def matrix_from_wide(wide: DataFrame, label: str | None = None) -> DataFrame:
     )
 
 
+def csv_fields(line: Column) -> Column:
+    """The fields of one CSV line, without the quotes around them."""
+    # a comma ends a field if an even number of quotes follows
+    quoted = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
+    bare = F.transform(quoted, lambda x: F.replace(F.regexp_replace(x, '^"|"$', ""), F.lit('""'), F.lit('"')))
+    return F.when(F.contains(line, F.lit('"')), bare).otherwise(F.split(line, ","))
+
+
 def cells_from_wide_text(texts: DataFrame) -> DataFrame:
     """Long cells (matrix_id, from_state, to_state, prob) of labelled square CSV texts.
 
     ``texts`` has ``matrix_id`` and ``csv``: a header of column labels behind an
-    empty or named first field, then a line for each row label. Labels hold no
-    commas or line breaks. A label without a row keeps its column: its cells
+    empty or named first field, then a line for each row label. Quoted labels may
+    hold commas and doubled quotes, but no line breaks. A label without a row keeps its column: its cells
     with the other rows, 0 included, are all there.
     """
     lines = texts.select("matrix_id", F.filter(F.split("csv", "\r?\n"), lambda x: x != "").alias("lines"))
     fields = lines.select(
         "matrix_id",
-        F.split(F.get("lines", F.lit(0)), ",").alias("labels"),
+        csv_fields(F.get("lines", F.lit(0))).alias("labels"),
         F.explode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("line"),
-    ).withColumn("fields", F.split("line", ","))
+    ).withColumn("fields", csv_fields(F.col("line")))
     cell = F.posexplode(F.slice("fields", 2, F.size("labels") - 1)).alias("at", "prob")
     return fields.select("matrix_id", "labels", F.get("fields", F.lit(0)).alias("from_state"), cell).select(
         "matrix_id", "from_state", F.get("labels", F.col("at") + 1).alias("to_state"), F.col("prob").cast("double").alias("prob")

@@ -7,6 +7,7 @@ columns by name (an explicit CSV schema would bind by position).
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,15 +65,56 @@ def read_stored_journeys(spark: SparkSession, data_dir: str, name: str = "stored
     return parse_journey_times(read_stored_journeys_raw(spark, data_dir, name))
 
 
+def csv_headers(spark: SparkSession, paths) -> dict[tuple[str, ...], list[str]]:
+    """The column names of CSV files, each with the files that have them in this order.
+
+    ``paths`` name files or folders, or are patterns of them. Only the first line of
+    each file is read here; compressed files are known by their ending.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+    found: dict[tuple[str, ...], list[str]] = {}
+    for path in [paths] if isinstance(paths, str) else paths:
+        pattern = jvm.org.apache.hadoop.fs.Path(path)
+        fs = pattern.getFileSystem(conf)
+        matches = fs.globStatus(pattern)
+        if not matches:
+            raise FileNotFoundError(path)
+        for match in matches:
+            files = fs.listFiles(match.getPath(), True)
+            while files.hasNext():
+                file = files.next()
+                if file.getLen() == 0 or file.getPath().getName().startswith(("_", ".")):
+                    continue
+                codec, stream = codecs.getCodec(file.getPath()), fs.open(file.getPath())
+                lines = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+                lines = jvm.java.io.BufferedReader(lines)
+                names = next(csv.reader([(lines.readLine() or "").removeprefix("\ufeff")]), [])
+                lines.close()
+                found.setdefault(tuple(names), []).append(file.getPath().toString())
+    return found
+
+
 def _csv_by_name(spark: SparkSession, paths, schema) -> DataFrame:
-    """Columns of ``schema`` from CSV files with a header, found by name.
+    """Columns of ``schema`` from CSV files with a header, found by name in each file.
 
-    Quoted fields may hold commas, doubled quotes and line breaks. Empty fields
-    are null; every other text is kept as it is, blanks at its ends included.
+    Files may order their columns differently and have others besides; a column that
+    a file lacks is null there. Quoted fields may hold commas, doubled quotes and line
+    breaks. Empty fields are null; every other text is kept as it is, blanks at its
+    ends included. Files are read in splits unless one of the same layout has a line
+    break inside a field.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-    raw = reader.csv(list(paths) if not isinstance(paths, str) else paths)
-    return raw.select([F.nullif(F.col(f.name), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    out = spark.createDataFrame([], schema)
+    for names, files in csv_headers(spark, paths).items():
+        # a field that goes on in the next line leaves its line with an odd number of quotes
+        quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+        broken = not spark.read.text(files).where(quotes % 2 == 1).isEmpty()
+        by_place = ", ".join(f"c{i} string" for i in range(len(names)))
+        reader = spark.read.schema(by_place).option("header", True).option("escape", '"').option("multiLine", broken)
+        place = {name: f"c{i}" for i, name in reversed(list(enumerate(names)))}
+        value = lambda f: F.nullif(F.col(place[f.name]), F.lit("")) if f.name in place else F.lit(None).cast("string")
+        out = out.union(reader.csv(files).select([value(f).try_cast(f.dataType).alias(f.name) for f in schema.fields]))
+    return out
 
 
 def read_events_csv(spark: SparkSession, paths) -> DataFrame:
