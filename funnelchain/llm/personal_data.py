@@ -29,11 +29,13 @@ def matches(text: Column, pattern: str, rank: int, kind: str, accepted) -> Colum
     """Array of SPAN for the accepted matches of ``pattern``, in code points.
 
     The texts between matches and the matches themselves, laid end to end, are
-    the text, so their lengths give the positions.
+    the text, so their lengths give the positions. Many matches are placed in blocks
+    of their square root's size, so that no long array is copied for each match.
     """
     between = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.zip_with(between, found, lambda b, m: F.struct(F.length(b).alias("gap"), m.alias("value")))
+    size = lambda x: x["gap"] + F.coalesce(F.length(x["value"]), F.lit(0))
 
     def add(acc: Column, x: Column) -> Column:
         start = acc["at"] + x["gap"]
@@ -44,8 +46,22 @@ def matches(text: Column, pattern: str, rank: int, kind: str, accepted) -> Colum
         out = F.when(accepted(x["value"]), F.concat(acc["out"], F.array(span))).otherwise(acc["out"])
         return F.struct(F.coalesce(end, acc["at"]).alias("at"), out.alias("out"))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), no_spans().alias("out"))
-    return F.aggregate(parts, start, add, lambda acc: acc["out"])
+    def placed(some: Column, at: Column) -> Column:
+        return F.aggregate(some, F.struct(at.alias("at"), no_spans().alias("out")), add, lambda acc: acc["out"])
+
+    first = F.lit(0).cast("long")
+    length = lambda block: F.aggregate(block, first, lambda n, x: n + size(x))
+
+    def in_blocks(parts: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(parts))).cast("int")
+        count = F.ceil(F.size(parts) / width).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.slice(parts, i * width + 1, width))
+        starts = F.aggregate(blocks, F.array(first), lambda s, block: F.concat(s, F.array(F.element_at(s, -1) + length(block))))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, count), placed))
+
+    # as the variable of a lambda, the parts are computed once and not again for each block
+    every = F.transform(F.array(parts), lambda p: F.when(F.size(p) <= 100, placed(p, first)).otherwise(in_blocks(p)))
+    return F.get(every, F.lit(0))
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -83,66 +99,59 @@ def with_spans(docs: DataFrame) -> DataFrame:
     return texts.withColumn("found", known_spans(F.col("text")))
 
 
-def near_terms(text: Column, start: Column, reach: int) -> Column:
-    """Terms within ``reach`` characters from ``start`` of ``text``, placed in the whole text."""
+def near_words(text: Column, start: Column, reach: int) -> Column:
+    """Terms within ``reach`` characters from ``start`` of ``text``, in small letters."""
     part = F.substring(text, start.cast("int") + 1, F.lit(reach))
-    found = matches(part, TERM, len(KINDS), "term", lambda m: m.isNotNull())
-    move = lambda s: F.struct(
-        (s["start"] + start).alias("start"), s["rank"], s["kind"], (s["end"] + start).alias("end"), F.lower(s["value"]).alias("value")
+    return F.transform(F.regexp_extract_all(part, F.lit(TERM), F.lit(0)), F.lower)
+
+
+def owner(s: Column) -> Column:
+    """What a value shares with others of one owner: mail domain, network, or the first digits of a number."""
+    digits = F.substring(F.regexp_replace(s["value"], "[^0-9]", ""), 1, 6)
+    part = F.when(s["kind"] == "email", F.substring_index(F.lower(s["value"]), "@", -1)).when(
+        s["kind"] == "ip", F.substring_index(s["value"], ".", 2)
     )
-    return F.transform(found, move)
+    return F.concat(s["kind"], F.lit(" "), F.coalesce(part, digits))
 
 
-def revealing_terms(docs: DataFrame, scratch: Scratch, reach: int, disclosure: float, support: int) -> DataFrame:
-    """``doc_id, terms``: words near personal data that give it away, as spans of kind ``term``.
+def revealing_terms(docs: DataFrame, scratch: Scratch, reach: int, unknown: float) -> DataFrame:
+    """``doc_id, terms``: words that give away the personal data of their text, as spans of kind ``term``.
 
-    A word gives a value away when their pointwise mutual information is at least
-    ``disclosure`` times the information of the value itself. Both are counted in
-    documents of the whole corpus. Words within ``reach`` characters of a value
-    count, if they stand by it in at least ``support`` documents.
+    A word gives a value away when it leaves at most ``unknown`` bits of it open: the
+    logarithm of the texts with the word, and one more for those not seen, over the
+    texts where it stands by the value. The same holds for what a value shares with
+    others of its owner. All texts of the corpus count. Words within ``reach``
+    characters of a value are candidates; one that gives it away is marked wherever it
+    stands in the texts in which it stands by that value.
     """
     s = F.col("s")
+    held = scratch.table(with_spans(docs).where(F.size("found") > 0))
     before = F.greatest(s["start"] - reach, F.lit(0).cast("long"))
-    spans = with_spans(docs).where(F.size("found") > 0).select("doc_id", "text", F.explode("found").alias("s"))
-    seen = spans.select(
-        "doc_id",
-        F.lower(s["value"]).alias("value"),
-        F.concat(near_terms(F.col("text"), before, reach), near_terms(F.col("text"), s["end"], reach)).alias("terms"),
+    around = F.concat(near_words(F.col("text"), before, reach), near_words(F.col("text"), s["end"], reach))
+    spans = held.select("doc_id", "text", F.explode("found").alias("s")).select(
+        "doc_id", F.array(F.lower(s["value"]), owner(s)).alias("values"), F.array_distinct(around).alias("words")
     )
-    seen = scratch.table(seen)
-    total = docs.count()
-
-    def gives_away(with_word: str) -> Column:
-        information = F.log(total / F.col("with_value"))
-        mutual = information + F.log(F.col("with_both") / F.col(with_word))
-        return (mutual > 0) & (mutual >= disclosure * information)
-
-    by_value = seen.select("value", "doc_id").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
-    near = seen.select("doc_id", "value", F.explode("terms").alias("term"))
-    beside = near.select("value", F.col("term.value").alias("word"), "doc_id").distinct()
-    both = beside.groupBy("value", "word").agg(F.count("*").alias("with_both")).where(F.col("with_both") >= support)
-    # a word is in at least as many documents as it stands beside any value: common words are out before the corpus is counted
-    beside_any = beside.select("word", "doc_id").distinct().groupBy("word").agg(F.count("*").alias("beside_any"))
-    pairs = scratch.table(both.join(beside_any, "word").join(by_value, "value").where(gives_away("beside_any")))
+    near = spans.select("doc_id", F.explode("values").alias("value"), "words").select("doc_id", "value", F.explode("words").alias("word"))
+    near = scratch.table(near.distinct())
+    both = near.groupBy("value", "word").agg(F.count("*").alias("with_both"))
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("word"))
-    by_word = words.join(pairs.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("with_word"))
-    telling = pairs.join(by_word, "word").where(gives_away("with_word")).select("value", "word")
-    return (
-        near.withColumn("word", F.col("term.value"))
-        .join(telling, ["value", "word"], "left_semi")
-        .groupBy("doc_id")
-        .agg(F.array_sort(F.collect_set("term")).alias("terms"))
-    )
+    by_word = words.groupBy("word").agg(F.count("*").alias("with_word"))
+    left_open = F.log2((F.col("with_word") + 1) / F.col("with_both"))
+    telling = both.join(by_word, "word").where(left_open <= unknown).select("value", "word")
+    marked = scratch.table(near.join(telling, ["value", "word"], "left_semi").select("doc_id", "word").distinct())
+    every = matches(F.col("text"), TERM, len(KINDS), "term", lambda m: m.isNotNull())
+    placed = held.join(marked.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode(every).alias("term"))
+    # the word is part of the key, so a long text is spread over many tasks
+    placed = placed.withColumn("word", F.lower("term.value")).join(marked, ["doc_id", "word"], "left_semi")
+    return placed.groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 
 def written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def find_personal_data(
-    docs: DataFrame, reach: int = 80, disclosure: float = 0.8, support: int = 3
-) -> DataFrame:
-    """Personal data of every whole text, and the terms near it that give it away.
+def find_personal_data(docs: DataFrame, reach: int = 80, unknown: float = 1.0) -> DataFrame:
+    """Personal data of every whole text, and the terms that give it away.
 
     Returns counts of each kind, ``n_term``, the SHA-256 of the known spans and all
     spans as ``kind:start:end`` in code points. See ``revealing_terms`` for the
@@ -151,7 +160,7 @@ def find_personal_data(
     rows; other columns are ignored.
     """
     with Scratch(docs.sparkSession, "personal-data") as scratch:
-        terms = revealing_terms(docs, scratch, reach, disclosure, support)
+        terms = revealing_terms(docs, scratch, reach, unknown)
         found = with_spans(docs).select("doc_id", "found").join(terms, "doc_id", "left")
         count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
         out = found.select(
@@ -164,14 +173,14 @@ def find_personal_data(
         return scratch.table(out, keep=True)
 
 
-def sanitise(docs: DataFrame, reach: int = 80, disclosure: float = 0.8, support: int = 3) -> DataFrame:
+def sanitise(docs: DataFrame, reach: int = 80, unknown: float = 1.0) -> DataFrame:
     """``docs`` with personal data and revealing terms in ``text`` replaced by their kind, as ``[EMAIL]``.
 
     All rows and columns stay; a null text stays null. Of overlapping spans, the
     first one names what replaces them.
     """
     with Scratch(docs.sparkSession, "sanitised") as scratch:
-        terms = revealing_terms(docs, scratch, reach, disclosure, support).toDF("doc_id", "_terms")
+        terms = revealing_terms(docs, scratch, reach, unknown).toDF("doc_id", "_terms")
         spans = F.array_sort(F.concat(known_spans(F.col("text")), F.coalesce("_terms", no_spans())))
 
         def replace(acc: Column, s: Column) -> Column:

@@ -9,7 +9,9 @@ from hashlib import sha256
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from funnelchain.llm.spelling import word_counts
 from funnelchain.llm.workers import python_ready
 
 #: Known forms: pattern, the group that is measured and its least length.
@@ -26,16 +28,10 @@ FORMS = {
 }
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(r"(?ai:pass|secret|token|key|auth|credential|private|bearer|login|signature|cookie|session)")
-#: Words and identifiers that code and configuration are full of.
-IDENTIFIERS = b"""
-def class return import from self this function const let var public private static void string int float double
-boolean true false null none undefined new delete if else for while try catch except finally raise throw async await
-http https www com org net html json yaml config settings environment production development localhost username user
-password secret token api_key access_key client_id client_secret authorization bearer private_key public_key session
-cookie signature certificate BEGIN END RSA PRIVATE KEY base64 utf-8 sha256 md5 uuid version name value type id index
-data result request response header headers content length status error message file path directory database host port
-connection server client service 0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ
-"""
+#: Sequences that are no secret.
+SEQUENCES = "0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ "
+#: Words in the dictionary, the most frequent parts of the corpus's identifiers and texts.
+DICTIONARY_WORDS = 4000
 SPANS = "doc_id long, n_assign long, n_access long, n_hex long, n_novel long, base_sha256 string, spans string"
 
 
@@ -49,9 +45,19 @@ def known_spans(text: str) -> list[tuple[int, int, str, int]]:
     return sorted(found)
 
 
-def marginal_bytes(candidate: str, around: str) -> int:
-    """Compressed bytes that ``candidate`` adds once the identifiers and the text around it are known."""
-    known = IDENTIFIERS + around.encode("utf-8", "replace")
+def learn_dictionary(docs: DataFrame) -> bytes:
+    """The most frequent runs of letters in all texts, as words and as parts of identifiers, the most frequent last.
+
+    Random strings have no long runs of letters, so however often a secret is
+    copied, it doesn't become known.
+    """
+    frequent = word_counts(docs, min_length=4).orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).collect()
+    words = [r.word for r in reversed(frequent)]
+    return (SEQUENCES + " ".join(f"{w.capitalize()} {w}_" for w in words)).encode()
+
+
+def marginal_bytes(candidate: str, known: bytes) -> int:
+    """Compressed bytes that ``candidate`` adds to what is ``known``."""
     primed = zstandard.ZstdCompressor(
         level=3,
         dict_data=zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
@@ -60,7 +66,19 @@ def marginal_bytes(candidate: str, around: str) -> int:
     return len(primed.compress(candidate.encode())) - len(primed.compress(b""))
 
 
-def novel_spans(text: str, known: list[tuple[int, int, str, int]], context: int, novelty: float) -> list[tuple[int, int, str, int]]:
+def surroundings(text: str, start: int, end: int, context: int) -> str:
+    """``context`` characters on either side of a candidate, without other copies of it."""
+    candidate, size = text[start:end], end - start
+    # a copy cut by the far end of the context would stay, so look one copy further
+    first = max(0, start - context - size)
+    before = text[first:start].replace(candidate, " " * size)
+    after = text[end : end + context + size].replace(candidate, " " * size)
+    return before[max(0, start - context - first) :] + " " + after[:context]
+
+
+def novel_spans(
+    text: str, known: list[tuple[int, int, str, int]], dictionary: bytes, context: int, novelty: float
+) -> list[tuple[int, int, str, int]]:
     """Strings of letters and digits near a sensitive word, outside known spans, that do not compress."""
     found, k, reach = [], 0, 0
     for m in CANDIDATE.finditer(text):
@@ -70,10 +88,10 @@ def novel_spans(text: str, known: list[tuple[int, int, str, int]], context: int,
             k += 1
         if reach > start:
             continue
-        before, after = text[max(0, start - context) : start], text[end : end + context]
-        if not SENSITIVE.search(before[-64:]) and not SENSITIVE.search(after[:32]):
+        if not SENSITIVE.search(text[max(0, start - 64) : start]) and not SENSITIVE.search(text[end : end + 32]):
             continue
-        if marginal_bytes(m[0], before + after) >= novelty * (end - start):
+        around = surroundings(text, start, end, context).encode("utf-8", "replace")
+        if marginal_bytes(m[0], dictionary + around) >= novelty * (end - start):
             found.append((start, len(FORMS), "novel", end))
     return found
 
@@ -85,21 +103,24 @@ def written(spans: list[tuple[int, int, str, int]]) -> str:
 def find_secrets(docs: DataFrame, context: int = 1000, novelty: float = 0.7) -> DataFrame:
     """Known and novel secrets of every whole text.
 
-    A string is novel when, compressed with a dictionary of common identifiers
-    and the ``context`` characters on either side, it still takes ``novelty``
-    bytes for each of its characters. Returns counts of each kind, the SHA-256
+    A string is novel when, compressed with a dictionary of the corpus's frequent
+    words and the ``context`` characters on either side, it still takes ``novelty``
+    bytes for each of its characters. Copies of the string itself don't count as
+    known, so a secret is reported at each sensitive place. Returns counts of each kind, the SHA-256
     of the known spans and all spans as ``kind:start:end`` in code points.
 
     A null text counts as empty and has no spans. Repeated rows give repeated
     results; an empty table gives no rows; other columns are ignored.
     """
 
+    dictionary = learn_dictionary(docs)
+
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 known = known_spans(text or "")
-                novel = novel_spans(text or "", known, context, novelty)
+                novel = novel_spans(text or "", known, dictionary, context, novelty)
                 counts = [sum(form == x[2] for x in known) for form in FORMS]
                 rows.append((*counts, len(novel), sha256(written(known).encode()).hexdigest(), written(sorted(known + novel))))
             out = pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "n_novel", "base_sha256", "spans"])

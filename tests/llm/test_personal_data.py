@@ -57,6 +57,26 @@ def test_terms_that_give_a_value_away_are_found_and_replaced(spark):
     assert {i: t for i, t in clean.items() if i > 4} == {i: t for i, t in enumerate(texts) if i > 4}
 
 
+def test_values_seen_once_have_terms_wherever_they_stand(spark):
+    rng = random.Random(9)
+    filler = " ".join(rng.choice(["the", "and", "house", "tree", "runs"]) for _ in range(40))
+    texts = [f"the tree Quibblex and Vantor runs cy@post.example the house {filler} with Vantor again {filler}"]
+    texts += [f"the Umbrello house has {name}@umb.example and {filler}" for name in ("al", "bo", "di", "ed")]
+    texts += [f"the house and {filler} has Vanto with again"] * 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in sanitise(docs).orderBy("doc_id").collect()]
+    assert clean[0] == texts[0].replace("Quibblex", "[TERM]").replace("Vantor", "[TERM]").replace("cy@post.example", "[EMAIL]")
+    # each address is new, but their domain is always in this company
+    assert clean[1] == texts[1].replace("Umbrello", "[TERM]").replace("al@umb.example", "[EMAIL]")
+    assert clean[5:] == texts[5:]
+
+
+def test_many_values_in_one_text(spark):
+    text = " ".join(f"n{i}@a.example" for i in range(5000))
+    row = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.n_email, row.base_sha256) == (5000, expected(text)[-1])
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_personal_data(docs).collect() == [] == sanitise(docs).collect()

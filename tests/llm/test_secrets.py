@@ -41,9 +41,13 @@ def test_random_strings_near_sensitive_words_are_novel(spark):
         f"{words} the private signature is {secret} {words}",  # random, in a sensitive place
         f"{words} the parcel number is {secret} {words}",  # random, elsewhere
         f"{words} my auth is client_secret_version1_client_secret {words}",  # made of common identifiers
-        f"auth {secret} and again {words} the auth {secret}",  # known from the text around it
+        f"auth {secret} and again {words} the auth {secret} or {secret}",  # each place of a repeated secret counts
+        *["client version secret auth"] * 3,
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     at = texts[0].index(secret)
-    assert [r.spans for r in find_secrets(docs).orderBy("doc_id").collect()] == [f"novel:{at}:{at + 40}", "", "", ""]
+    again = ",".join(f"novel:{m.start()}:{m.end()}" for m in re.finditer(secret, texts[3]))
+    assert again.count("novel") == 3
+    found = [r.spans for r in find_secrets(docs).orderBy("doc_id").collect()]
+    assert found == [f"novel:{at}:{at + 40}", "", "", again, "", "", ""]
     assert find_secrets(docs.limit(0)).collect() == []
