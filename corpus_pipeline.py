@@ -19,7 +19,7 @@ from funnelchain.llm.scratch import Scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those that are mostly in no known language."""
+    """Drop documents without letters and those in no known language; without any labelled one, all stay."""
     return with_known_language(docs, learn_languages(docs.where(~is_held_out())))
 
 
