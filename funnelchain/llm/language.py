@@ -29,7 +29,7 @@ PLAIN[SPACE] = 32
 PLAIN[65:91] += 32
 LETTER = np.array([97 <= c < 123 or 65 <= c < 91 or c > 127 for c in range(256)])
 TEXT_BLOCK = 1_000_000
-RESULT = "lang_pred string, score double, second_lang string, second_share double"
+RESULT = "lang_pred string, score double, second_lang string, second_share double, familiar double"
 
 
 @dataclass
@@ -112,12 +112,18 @@ class LanguageModel:
     weights: np.ndarray
     moves: np.ndarray
 
+    def __post_init__(self):
+        self.learned = self.weights[GRAMS : 2 * GRAMS].any(axis=1)
+
     def shares(self, texts: list[str]) -> np.ndarray:
-        """For each text, the expected share of its words (of those with letters) in each language."""
+        """For each text, the expected share of its words (of those with letters) in each language.
+
+        A last column has the share of its n-grams of three bytes that any of the languages has.
+        """
         words = Words.of(texts)
         total = np.zeros((len(texts), len(self.languages)))
         if not len(words.first) or not self.languages:
-            return total
+            return np.pad(total, ((0, 0), (0, 1)))
         begin = np.searchsorted(words.text, np.arange(len(texts) + 1))
         n = np.diff(begin)
         chains = -(-n // CHAIN)
@@ -131,7 +137,11 @@ class LanguageModel:
         counted = found * words.has_letter[:, None]
         filled = n > 0
         total[filled] = np.add.reduceat(counted, begin[:-1][filled], axis=0)
-        return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
+        grams = words.grams[1] - GRAMS
+        edges = np.append(words.first, len(grams))[begin]
+        count = lambda marks: np.diff(np.concatenate([[0], np.cumsum(marks)])[edges])
+        familiar = count(self.learned[grams]) / np.maximum(count(grams > 0), 1)
+        return np.column_stack([total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9), familiar])
 
 
 def code_switched(texts: list[np.ndarray], rng: np.random.Generator, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -200,7 +210,7 @@ def learn_languages(labelled: DataFrame, per_language: int = 400) -> LanguageMod
     time; what the driver holds grows with the number of languages, not of texts.
     Rows without text or lang are left out.
     """
-    labelled = labelled.where("text is not null and lang is not null")
+    labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     counts = labelled.groupBy("lang").count()
     share = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
     chosen = labelled.join(F.broadcast(counts), "lang").where(share * F.col("count") <= per_language)
@@ -217,8 +227,9 @@ def language_of(text: Column, model: Broadcast) -> Column:
         names = np.array([*model.value.languages, "und", "und"], object)
         texts = texts.fillna("")
         blocks = texts.groupby((texts.str.len().cumsum() // TEXT_BLOCK).to_numpy())
-        shares = np.concatenate([np.zeros((0, len(names) - 2)), *(model.value.shares(b.tolist()) for _, b in blocks)])
-        shares = np.pad(shares, ((0, 0), (0, 2)))
+        shares = np.concatenate([np.zeros((0, len(names) - 1)), *(model.value.shares(b.tolist()) for _, b in blocks)])
+        familiar = shares[:, -1]
+        shares = np.pad(shares[:, :-1], ((0, 0), (0, 2)))
         order = np.argsort(-shares, axis=1, kind="stable")[:, :2]
         known = np.array([len(names) > 2 and any(map(str.isalpha, t)) for t in texts], bool)
         best, second = np.clip(np.take_along_axis(shares, order, axis=1), 0, 1).T
@@ -227,6 +238,7 @@ def language_of(text: Column, model: Broadcast) -> Column:
             "score": np.where(known, best, 0),
             "second_lang": np.where(known & (second > 0), names[order[:, 1]], None),
             "second_share": np.where(known, second, 0),
+            "familiar": familiar,
         })
 
     return label(text)
@@ -242,14 +254,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     columns are ignored.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
-    return python_ready(docs).select("doc_id", language_of(F.col("text"), held).alias("found")).select("doc_id", "found.*")
+    found = python_ready(docs).select("doc_id", language_of(F.col("text"), held).alias("found"))
+    return found.select("doc_id", "found.*").drop("familiar")
 
 
-def with_known_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` of whose words at least ``least_score`` are in one language of the model."""
+def with_known_language(docs: DataFrame, model: LanguageModel, least_familiar: float = 0.6) -> DataFrame:
+    """The rows of ``docs`` in languages of the model, one or several of them in a text.
+
+    Texts without letters go, and those of whose n-grams of three bytes less than
+    ``least_familiar`` occur in any text that the model has learned from. A model of one
+    language can't tell others from it and keeps all texts with letters; one that
+    knows no language keeps all rows.
+    """
+    if not model.languages:
+        return docs
     held = docs.sparkSession.sparkContext.broadcast(model)
     found = language_of(F.col("text"), held)
-    return python_ready(docs).where((found["lang_pred"] != "und") & (found["score"] >= least_score))
+    familiar = found["familiar"] >= (least_familiar if model.learned.any() else 0)
+    return python_ready(docs).where((found["lang_pred"] != "und") & familiar)
 
 
 def is_held_out() -> Column:

@@ -15,8 +15,9 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-#: A word of three letters or more between blanks, with or without a stop.
-TERM = r"(?<=[\x20\x09-\x0D])\p{L}{3,}+(?=[.,;:!?]?[\x20\x09-\x0D])"
+#: A word that may be a name, between blanks, with or without a stop: three letters or more,
+#: the first one a capital or of a script without capitals.
+TERM = r"(?<=[\x20\x09-\x0D])[\p{Lu}\p{Lt}\p{Lo}]\p{L}{2,}+(?=[.,;:!?]?[\x20\x09-\x0D])"
 KINDS = ("email", "ip", "card", "phone")
 SPAN = "struct<start: bigint, rank: int, kind: string, end: bigint, value: string>"
 
@@ -117,7 +118,7 @@ def owner(s: Column) -> Column:
 def revealing_terms(docs: DataFrame, scratch: Scratch, reach: int, unknown: float) -> DataFrame:
     """``doc_id, terms``: words that give away the personal data of their text, as spans of kind ``term``.
 
-    A word gives a value away when it leaves at most ``unknown`` bits of it open: the
+    Only words that may be names count (see TERM). One gives a value away when it leaves at most ``unknown`` bits of it open: the
     logarithm of the texts with the word, and one more for those not seen, over the
     texts where it stands by the value. The same holds for what a value shares with
     others of its owner. All texts of the corpus count. Words within ``reach``

@@ -3,7 +3,7 @@ import itertools
 import numpy as np
 from pyspark.sql import functions as F
 
-from funnelchain.llm.language import forward_backward, identify_languages, is_held_out, learn_languages
+from funnelchain.llm.language import forward_backward, identify_languages, is_held_out, learn_languages, with_known_language
 from funnelchain.llm.queries import document_languages
 
 SCHEMA = "doc_id long, text string, lang string, score string"
@@ -44,6 +44,21 @@ def test_code_switched_and_odd_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_texts_in_several_known_languages_stay_and_unknown_ones_go(spark):
+    """Texts made up for the test, in three languages with their own letters and one never seen."""
+    rng = np.random.default_rng(3)
+    text = lambda letters, n: " ".join("".join(rng.choice(list(letters), 5)) for _ in range(n))
+    letters = ["abcde", "fghij", "uvwxy"]
+    rows = [(i, text(letters[i % 3], 60), letters[i % 3], "") for i in range(90)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string, count string")
+    mixed = " ".join(text(x, 20) for x in letters)
+    docs = spark.createDataFrame([(1, mixed), (2, text("мовна", 40)), (3, text("klmno", 40)), (4, "12"), (5, None), (6, text("fghij", 9))], "doc_id long, text string")
+    kept = lambda labelled: sorted(r.doc_id for r in with_known_language(docs, learn_languages(labelled)).collect())
+    assert kept(labelled) == [1, 6]
+    assert kept(labelled.where("lang = 'abcde'")) == [1, 2, 3, 6]
+    assert kept(labelled.limit(0)) == [1, 2, 3, 4, 5, 6]
+
+
 def test_large_and_rare_languages_are_learned(spark):
     many = spark.range(1 << 23).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.lit("aa").alias("lang"))
     assert learn_languages(many, per_language=4).languages == ["aa"]
