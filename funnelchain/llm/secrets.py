@@ -11,6 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelchain.llm.scratch import Scratch
 from funnelchain.llm.spelling import word_counts
 from funnelchain.llm.workers import python_ready
 
@@ -51,8 +52,10 @@ def learn_dictionary(docs: DataFrame) -> bytes:
     Random strings have no long runs of letters, so however often a secret is
     copied, it doesn't become known.
     """
-    frequent = word_counts(docs, min_length=4).orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).collect()
-    words = [r.word for r in reversed(frequent)]
+    with Scratch(docs.sparkSession, "dictionary") as scratch:
+        # written first, so that tasks and not the driver merge the words of all partitions
+        frequent = scratch.table(word_counts(docs, min_length=4).orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS))
+        words = [r.word for r in frequent.orderBy("n", F.desc("word")).collect()]
     return (SEQUENCES + " ".join(f"{w.capitalize()} {w}_" for w in words)).encode()
 
 
