@@ -203,18 +203,21 @@ def train(texts: list[str], langs: list[str], rounds: int = 150, seed: int = 5)
     return LanguageModel(languages, weights, moves)
 
 
-def learn_languages(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
+def learn_languages(labelled: DataFrame, per_language: int = 400, characters: int = 2000) -> LanguageModel:
     """A model of every value of ``lang``, from about ``per_language`` texts of each.
 
     The texts are chosen by a hash of their id, so the sample is the same each
-    time; what the driver holds grows with the number of languages, not of texts.
+    time. Of a text longer than ``characters``, that many are learned from, beginning
+    at a place that the hash picks. So what the driver holds grows with the number of
+    languages, not with the number of texts or their length.
     Rows without text or lang are left out.
     """
     labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     counts = labelled.groupBy("lang").count()
     share = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
     chosen = labelled.join(F.broadcast(counts), "lang").where(share * F.col("count") <= per_language)
-    rows = chosen.select("doc_id", "text", "lang").collect()
+    begin = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - characters, F.lit(0)) + 1).cast("int") + 1
+    rows = chosen.select("doc_id", F.substring("text", begin, F.lit(characters)).alias("text"), "lang").collect()
     rows.sort(key=lambda r: (r.doc_id is None, r.doc_id, r.text))
     return train([r.text for r in rows], [r.lang for r in rows])
 
