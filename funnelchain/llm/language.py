@@ -261,7 +261,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return found.select("doc_id", "found.*").drop("familiar")
 
 
-def with_known_language(docs: DataFrame, model: LanguageModel, least_familiar: float = 0.6) -> DataFrame:
+def with_known_language(docs: DataFrame, model: LanguageModel, least_familiar: float = 0.5) -> DataFrame:
     """The rows of ``docs`` in languages of the model, one or several of them in a text.
 
     Texts without letters go, and those of whose n-grams of three bytes less than
