@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelchain.config import FunnelConfig
-from funnelchain.operators import analytics, attribution, cleaning, items, markov, memory, quality, segments, sessions
+from funnelchain.operators import analytics, attribution, cleaning, items, markov, memory, navigation, quality, segments, sessions
 from funnelchain.plans import export, stored_model
 from funnelchain.plans.workspace import SEG_KEYS, Workspace
 from funnelchain.sources import sinks, tables
@@ -453,6 +453,12 @@ def category_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("value", F.col("value").cast("bigint")).withColumnRenamed("value", "categoryid")
 
 
+def item_navigation_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item's chance of a purchase and steps left, by where visitors go from it, however rare it is."""
+    ws = _ws(spark, data_dir)
+    return navigation.item_navigation(sessions.value_steps(ws.uncategorized, "itemid", ws.cfg, stage=ws.stage), ws.stage)
+
+
 def path_memory_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the state before the present one changes where visitors go next, and their purchase probability."""
     ws = _ws(spark, data_dir)
