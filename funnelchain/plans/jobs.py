@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelchain.config import FunnelConfig
-from funnelchain.operators import analytics, attribution, cleaning, items, markov, memory, navigation, quality, segments, sessions
+from funnelchain.operators import analytics, attribution, cleaning, items, markov, memory, navigation, quality, ranking, segments, sessions
 from funnelchain.plans import export, stored_model
 from funnelchain.plans.workspace import SEG_KEYS, Workspace
 from funnelchain.sources import sinks, tables
@@ -354,6 +354,16 @@ def item_full_chain_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.item_full_chain(ws.journeys, ws.bridge, ws.supported(), ws.cfg.absorbing)
 
 
+def item_ranking_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range of each supported item's purchase probability and its chance of a top place in either ranking."""
+    ws = _ws(spark, data_dir)
+    supported = ws.stage(ws.supported())
+    outcomes = items.session_outcomes(ws.journeys)
+    kinds = ranking.session_kinds(ws.bridge, supported, outcomes, ws.stage)
+    metrics = items.item_start_metrics(ws.bridge, supported, outcomes)
+    return ranking.ranking_confidence(metrics, kinds, ws.cfg.top_items, ws.stage)
+
+
 # ---- descriptive analytics ---------------------------------------------------------
 
 
