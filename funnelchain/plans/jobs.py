@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelchain.config import FunnelConfig
-from funnelchain.operators import analytics, attribution, cleaning, items, markov, memory, navigation, quality, ranking, segments, sessions
+from funnelchain.operators import analytics, attribution, availability, cleaning, items, markov, memory, navigation, quality, ranking, segments, sessions
 from funnelchain.plans import export, stored_model
 from funnelchain.plans.workspace import SEG_KEYS, Workspace
 from funnelchain.sources import sinks, tables
@@ -423,6 +423,14 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.abandoned_carts(_ws(spark, data_dir).enriched)
 
 
+def demand_by_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, carts, purchases and visitors of each item while it was available, unavailable or of unknown state."""
+    ws = _ws(spark, data_dir)
+    recorded = cleaning.category_observations(ws.properties, ws.cfg.with_(property_key="available"))
+    recorded = recorded.withColumnRenamed("categoryid", "available").where("available in (0, 1)")
+    return availability.demand_by_availability(ws.normalized, recorded)
+
+
 TRAINED_BEFORE = "2026-05-01T00:00:00Z"
 
 
