@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelchain.llm.near_duplicates import near_duplicate_groups
 
-#: Bits of a paragraph's id that number it within its document.
-NUMBER_BITS = 20
-
 
 def tuned_bands(threshold: float, recall: float = 0.999, length: int = 64) -> tuple[int, int]:
-    """Bands and rows for signatures of ``length``: the most rows a band that still find
-    a pair as similar as ``threshold`` with probability ``recall``."""
-    fits = [r for r in range(1, length + 1) if 1 - (1 - threshold**r) ** (length // r) >= recall]
-    rows = max(fits, default=1)
-    return length // rows, rows
+    """Bands and rows for signatures of at most ``length``: the fewest bands that find a pair
+    as similar as ``threshold`` with probability ``recall``, of three rows where that fits.
+
+    Every band costs a key for each text; with three rows, texts that have little in common rarely meet.
+    """
+    for rows in (3, 2, 1):
+        bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows))
+        if bands * rows <= length:
+            break
+    return bands, rows
 
 
 def repeated_paragraphs(docs: DataFrame, threshold: float = 0.8, min_words: int = 40) -> DataFrame:
@@ -34,20 +38,23 @@ def repeated_paragraphs(docs: DataFrame, threshold: float = 0.8, min_words: int
     empty table gives no rows; other columns are ignored.
     """
     lines = F.filter(F.split("text", "\n"), lambda x: F.size(F.split(F.trim(x), "[ \\t\\x0B\\f\\r]+")) >= min_words)
-    number = F.when(F.col("pos") < 1 << NUMBER_BITS, F.col("pos")).otherwise(F.raise_error(F.lit("too many paragraphs")))
     paragraphs = (
         docs.where("doc_id is not null")
-        .select("doc_id", F.posexplode(lines).alias("pos", "text"))
-        .select((F.shiftleft("doc_id", NUMBER_BITS) + number).alias("id"), "text")
+        .select("doc_id", F.posexplode(lines).alias("paragraph", "text"))
+        .withColumn("id", F.xxhash64("doc_id", "paragraph"))
     )
-    groups = near_duplicate_groups(paragraphs, threshold, *tuned_bands(threshold)).distinct()
+    groups = near_duplicate_groups(paragraphs.select("id", "text"), threshold, *tuned_bands(threshold)).distinct()
     repeated = groups.groupBy("component_id").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-    within = (1 << NUMBER_BITS) - 1
-    return groups.join(repeated.where("least < most").select("component_id"), "component_id").select(
-        F.shiftright("id", NUMBER_BITS).alias("doc_id"),
-        F.col("id").bitwiseAND(within).alias("paragraph"),
+    members = groups.join(repeated.where("least < most").select("component_id"), "component_id")
+    place = F.struct("doc_id", F.col("paragraph").cast("long").alias("paragraph"))
+    # members grow with the corpus, so they are never broadcast
+    members = paragraphs.select("id", place.alias("place")).distinct().join(members.hint("merge"), "id")
+    first = members.groupBy("component_id").agg(F.min("place").alias("first"))
+    return members.join(first, "component_id").select(
+        "place.doc_id",
+        "place.paragraph",
         "n_shingles",
-        F.shiftright("component_id", NUMBER_BITS).alias("first_doc_id"),
-        F.col("component_id").bitwiseAND(within).alias("first_paragraph"),
-        (F.col("id") != F.col("component_id")).alias("removed"),
+        F.col("first.doc_id").alias("first_doc_id"),
+        F.col("first.paragraph").alias("first_paragraph"),
+        (F.col("place") != F.col("first")).alias("removed"),
     )

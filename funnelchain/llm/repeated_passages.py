@@ -90,7 +90,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
             for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["anchors"]):
                 windows, least, _ = anchored_windows(text, min_words)
                 at = np.flatnonzero(np.isin(least.view(np.int64), shared))
-                yield doc_id, at, windows[at].view(np.int64), seen_before(windows[at])
+                yield doc_id, at.astype(np.int32), windows[at].view(np.int64), seen_before(windows[at])
 
         for batch in batches:
             yield from tables(parts(batch), ["doc_id", "at", "key", "again"])
@@ -105,7 +105,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
         shared = places.join(repeated(places, "anchor").select("anchor"), "anchor").groupBy("doc_id")
         # documents with repeats grow with the corpus, so they are never broadcast
         marked = texts.join(shared.agg(F.collect_set("anchor").alias("anchors")).hint("merge"), "doc_id")
-        windows = scratch.table(marked.mapInPandas(candidates, "doc_id long, at long, key long, again boolean"))
+        windows = scratch.table(marked.mapInPandas(candidates, "doc_id long, at int, key long, again boolean"))
         found = windows.join(repeated(windows, "key"), "key").select(
             "doc_id", "at", "first_doc_id", (F.col("again") | (F.col("doc_id") != F.col("first_doc_id"))).alias("removed")
         )
@@ -114,6 +114,6 @@ def repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
         goes_on = (F.col("at") - last("at") <= 1) & (F.col("first_doc_id") == last("first_doc_id")) & (F.col("removed") == last("removed"))
         runs = found.withColumn("begins", F.when(goes_on, 0).otherwise(1)).withColumn("run", F.sum("begins").over(along))
         passages = runs.groupBy("doc_id", "run", "first_doc_id", "removed").agg(
-            F.min("at").alias("first_word"), (F.max("at") - F.min("at") + min_words).alias("n_words")
+            F.min("at").cast("long").alias("first_word"), (F.max("at") - F.min("at") + min_words).cast("long").alias("n_words")
         )
         return scratch.table(passages.select("doc_id", "first_word", "n_words", "first_doc_id", "removed"), keep=True)

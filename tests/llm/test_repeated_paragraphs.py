@@ -24,3 +24,11 @@ def test_repeats_are_found_across_documents(spark):
     rows = {(r.doc_id, r.paragraph): (r.first_doc_id, r.first_paragraph, r.removed) for r in found.collect()}
     assert rows == {(30, 0): (30, 0, False), (31, 0): (30, 0, True), (32, 0): (32, 0, False), (33, 1): (32, 0, True)}
     assert repeated_paragraphs(docs.limit(0)).collect() == []
+
+
+def test_ids_of_any_size_come_back_whole(spark):
+    """Lines made up for the test; the least id is the first of the group."""
+    line = " ".join(f"w{k}" for k in range(50))
+    ids = [-5, 2**43, 2**60 + 1, 2**60 + 2, None]
+    found = repeated_paragraphs(spark.createDataFrame([(i, f"title\n{line}") for i in ids], "doc_id long, text string"))
+    assert {(r.doc_id, r.first_doc_id, r.removed) for r in found.collect()} == {(i, -5, i != -5) for i in ids[:-1]}
