@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelchain.config import FunnelConfig
-from funnelchain.operators import analytics, attribution, availability, cleaning, items, markov, memory, navigation, quality, ranking, segments, sessions
+from funnelchain.operators import analytics, attribution, availability, cleaning, items, markov, memory, navigation, quality, ranking, scoring, segments, sessions
 from funnelchain.plans import export, stored_model
 from funnelchain.plans.workspace import SEG_KEYS, Workspace
 from funnelchain.sources import sinks, tables
@@ -439,6 +439,17 @@ def holdout_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.holdout_calibration(_ws(spark, data_dir).journeys, TRAINED_BEFORE)
 
 
+def session_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of a purchase at each event of the sessions since May 2026, by a model of earlier ones (model written)."""
+    ws = _ws(spark, data_dir)
+    events = ws.stage(sessions.sessionized_events(ws.uncategorized, ws.cfg, ws.stage))
+    rows = sinks.materialize_parquet(scoring.moments(events, TRAINED_BEFORE), ws.path("purchase_moments"))
+    counts = ws.stage(scoring.evidence(rows.where("training")))
+    model = sinks.materialize_parquet(scoring.purchase_model(counts), ws.path("purchase_model"))
+    ws.drop_staged()
+    return scoring.purchase_scores(rows.where("not training"), model)
+
+
 def journeys_with_gap_720(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journeys of sessions that end after 12 hours of inactivity, for sparse event logs (written)."""
     return _ws(spark, data_dir, cfg=FunnelConfig(gap_minutes=720)).journeys

@@ -71,6 +71,10 @@ class Workspace:
         self._staged_paths.append(self.path(f"_staged/{len(self._staged_paths) + 1}"))
         return sinks.materialize_parquet(df, self._staged_paths[-1], reuse=False)
 
+    def drop_staged(self) -> None:
+        """Delete the tables staged so far, once nothing reads them any more."""
+        sinks.remove_folders(self.spark, self._staged_paths)
+
     @cached_property
     def out_dir(self) -> str:
         return self._out_dir or storage.new_run_dir(self.spark, "run")
