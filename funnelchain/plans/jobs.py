@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelchain.config import FunnelConfig
-from funnelchain.operators import analytics, attribution, availability, cleaning, items, markov, memory, navigation, quality, ranking, scoring, segments, sessions
+from funnelchain.operators import analytics, attribution, availability, cleaning, items, markov, memory, navigation, quality, ranking, related, scoring, segments, sessions
 from funnelchain.plans import export, stored_model
 from funnelchain.plans.workspace import SEG_KEYS, Workspace
 from funnelchain.sources import sinks, tables
@@ -439,6 +439,12 @@ def holdout_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.holdout_calibration(_ws(spark, data_dir).journeys, TRAINED_BEFORE)
 
 
+def related_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item the ten items that most often share its sessions."""
+    ws = _ws(spark, data_dir)
+    return related.related_items(sessions.session_ids(ws.uncategorized, ws.cfg), ws.stage)
+
+
 def session_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance of a purchase at each event of the sessions since May 2026, by a model of earlier ones (model written)."""
     ws = _ws(spark, data_dir)
