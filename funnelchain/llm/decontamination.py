@@ -113,7 +113,7 @@ def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 
 
 def benchmark_copies(
-    docs: DataFrame, benchmark: DataFrame, size: int = 4, rare: float = 0.5, least_score: float = 0.5
+    docs: DataFrame, benchmark: DataFrame, size: int = 3, rare: float = 0.5, least_score: float = 0.5
 ) -> DataFrame:
     """``doc_id, item_id, score`` for every document that holds something like a benchmark item.
 
@@ -121,7 +121,8 @@ def benchmark_copies(
     the whole corpus, and the ``rare`` share of each item's n-grams serve as seeds.
     Around each seed the item is aligned with the text, word by word; a score of 1
     is an exact copy, and copies of ``least_score`` or more are returned. Case and
-    punctuation don't count.
+    punctuation don't count. Seeds of three words also find copies in which every
+    fourth word is changed.
 
     Items with under ``size`` words have no seeds and are never found. Null and
     empty texts match nothing. Repeated documents are all returned; repeated

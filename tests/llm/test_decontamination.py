@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from funnelchain.llm.decontamination import GAP, MATCH, MISMATCH, alignment_scores, benchmark_copies
+from funnelchain.llm.decontamination import GAP, MATCH, MISMATCH, alignment_scores, benchmark_copies, plain_words
 
 
 def smith_waterman(a, b):
@@ -47,3 +47,22 @@ def test_finds_exact_and_edited_copies_only(spark, monkeypatch):
     monkeypatch.setattr("funnelchain.llm.decontamination.BLOCK_CHARACTERS", 1500)
     assert {(r.doc_id, r.item_id) for r in benchmark_copies(docs, tests).collect()} == planted
     assert benchmark_copies(docs.limit(0), tests).collect() == [] == benchmark_copies(docs, tests.limit(0)).collect()
+
+
+def test_finds_what_full_alignment_finds(spark):
+    """Items made up for the test, copied with every fourth to seventh word changed, against the alignment of every item with every text."""
+    rng = random.Random(9)
+    words = lambda n: [f"w{int(3000 * rng.random() ** 2)}" for _ in range(n)]
+    items = [words(rng.randrange(12, 40)) for _ in range(50)]
+    texts = [words(60) for _ in range(50)]
+    for k, item in enumerate(items * 4):
+        step = 4 + k // 50
+        texts.append(words(30) + [w if (j + 1) % step else "changed" for j, w in enumerate(item)] + words(20))
+    hashed = lambda t: plain_words(" ".join(t))
+    wanted = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if alignment_scores(hashed(item), hashed(t)[None])[0] >= 0.5}
+    assert len(wanted) >= 200
+    tables = [spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(x)], f"{name} long, text string") for x, name in ((texts, "doc_id"), (items, "item_id"))]
+    found = {(r.doc_id, r.item_id) for r in benchmark_copies(*tables).collect()}
+    assert found <= wanted and len(found) >= 0.95 * len(wanted)
+    every_fourth = {(d, i) for d, i in wanted if 50 <= d < 100}
+    assert len(found & every_fourth) >= 0.9 * len(every_fourth)
