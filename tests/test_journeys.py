@@ -171,3 +171,16 @@ def test_hot_visitor_spanning_many_slices(spark):
     gaps = sessions.event_gaps(en, FunnelConfig(chunk_seconds=60)).orderBy("seq").collect()
     assert [g.seq for g in gaps] == list(range(1, len(rows) + 1))
     assert gaps[1].gap_seconds == 7.0
+
+def test_visitors_split_into_slices_and_whole_ones_give_the_same_journeys(enriched, journeys):
+    for bound in (0, 3):  # every visitor is split; those with more than three events are
+        other = sessions.journeys(enriched, FunnelConfig(whole_visitor_events=bound))
+        assert other.exceptAll(journeys).count() == journeys.exceptAll(other).count() == 0
+
+
+def test_visitors_split_into_slices_and_whole_ones_give_the_same_steps_and_items(enriched):
+    for value in ("itemid", "categoryid"):
+        whole, split = (sessions.value_steps(enriched, value, FunnelConfig(whole_visitor_events=n)) for n in (100, 0))
+        assert whole.exceptAll(split).count() == split.exceptAll(whole).count() == 0 < whole.count()
+    whole, split = (sessions.session_items(enriched, FunnelConfig(whole_visitor_events=n)) for n in (100, 0))
+    assert whole.exceptAll(split).count() == split.exceptAll(whole).count() == 0 < whole.count()
