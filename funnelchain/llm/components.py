@@ -36,5 +36,6 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     while moves:
         end = end.toDF("to", "end")
         end = moves.pop().join(end, "to", "left").select("node", F.coalesce("end", "to").alias("to"))
+    end = scratch.table(end)  # read twice; without it, the plan would hold all rounds twice
     least = end.groupBy("to").agg(F.min("node").alias("component"))
     return end.join(least, "to").select("node", "component")

@@ -9,6 +9,9 @@ switch of language does.
 
 from __future__ import annotations
 
+import pickle
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -208,18 +211,25 @@ def learn_languages(labelled: DataFrame, per_language: int = 400, characters: in
 
     The texts are chosen by a hash of their id, so the sample is the same each
     time. Of a text longer than ``characters``, that many are learned from, beginning
-    at a place that the hash picks. So what the driver holds grows with the number of
-    languages, not with the number of texts or their length.
-    Rows without text or lang are left out.
+    at a place that the hash picks. So the sample grows with the number of languages, not
+    with the number of texts or their length. One task learns from it, and the driver gets
+    the model only. Rows without text or lang are left out.
     """
     labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     counts = labelled.groupBy("lang").count()
     share = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
     chosen = labelled.join(F.broadcast(counts), "lang").where(share * F.col("count") <= per_language)
     begin = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - characters, F.lit(0)) + 1).cast("int") + 1
-    rows = chosen.select("doc_id", F.substring("text", begin, F.lit(characters)).alias("text"), "lang").collect()
-    rows.sort(key=lambda r: (r.doc_id is None, r.doc_id, r.text))
-    return train([r.text for r in rows], [r.lang for r in rows])
+    sample = chosen.select("doc_id", F.substring("text", begin, F.lit(characters)).alias("text"), "lang")
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame(columns=["text", "lang"]), *batches])
+        # most weights are 0, so a packed model is small
+        yield pd.DataFrame({"model": [zlib.compress(pickle.dumps(train(rows["text"].tolist(), rows["lang"].tolist())), 1)]})
+
+    in_order = python_ready(sample).repartition(1).sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
+    found = in_order.select("text", "lang").mapInPandas(fit, "model binary").first()
+    return pickle.loads(zlib.decompress(found.model)) if found else train([], [])
 
 
 def language_of(text: Column, model: Broadcast) -> Column:

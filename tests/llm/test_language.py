@@ -1,8 +1,10 @@
 import itertools
+import os
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from funnelchain.llm import language
 from funnelchain.llm.language import forward_backward, identify_languages, is_held_out, learn_languages, with_known_language
 from funnelchain.llm.queries import document_languages
 
@@ -59,6 +61,13 @@ def test_texts_in_several_known_languages_stay_and_unknown_ones_go(spark):
     assert kept(labelled.limit(0)) == [1, 2, 3, 4, 5, 6]
 
 
+def test_a_task_learns_and_not_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(language, "train", lambda texts, langs: (os.getpid(), texts, langs))
+    rows = [(2, "two", "b", ""), (None, "none", "a", ""), (1, "one", "a", "")]
+    process, texts, langs = learn_languages(spark.createDataFrame(rows, SCHEMA))
+    assert process != os.getpid() and (texts, langs) == (["one", "two", "none"], ["a", "b", "a"])
+
+
 def test_large_and_rare_languages_are_learned(spark):
     many = spark.range(1 << 23).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.lit("aa").alias("lang"))
     assert learn_languages(many, per_language=4).languages == ["aa"]
