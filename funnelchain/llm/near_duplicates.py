@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from funnelchain.llm.components import components
 from funnelchain.llm.scratch import Scratch
-from funnelchain.llm.shingles import mix, shingle_set, word_hashes
+from funnelchain.llm.shingles import blocks, mix, shingle_set, shingle_sets, word_hashes
 from funnelchain.llm.workers import python_ready
 
 #: Shingles of a family that one task compares; larger families are compared block by block.
 BLOCK_SHINGLES = 1_000_000
+#: Shingles of the small families that are compared together.
+SHARED_SHINGLES = 100_000
 
 
 class CirculantMinHash:
@@ -47,12 +49,12 @@ def circulant(length: int) -> CirculantMinHash:
     return CirculantMinHash(length)
 
 
-def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:
-    """One 64-bit key for each band of ``rows`` coordinates."""
-    bands = signature.reshape(-1, rows).astype(np.uint64)
-    key = np.arange(len(bands), dtype=np.uint64)
+def band_keys(signatures: np.ndarray, rows: int) -> np.ndarray:
+    """Of each signature, one 64-bit key for each band of ``rows`` coordinates."""
+    bands = signatures.reshape(len(signatures), -1, rows).astype(np.uint64)
+    key = np.arange(bands.shape[1], dtype=np.uint64)
     for k in range(rows):
-        key = mix(key + bands[:, k])
+        key = mix(key + bands[:, :, k])
     return key.view(np.int64)
 
 
@@ -116,13 +118,15 @@ def fingerprints(texts: DataFrame, size: int, bands: int, rows: int, signer: Cal
         sign = signer(bands * rows)
         for batch in batches:
             out = []
-            for text in batch["text"]:
-                s = shingle_set(word_hashes(text or ""), size)
-                if len(s):
-                    names = np.array([s.sum(), mix(s + np.uint64(1)).sum()], np.uint64).view(np.int64)
-                    out.append((len(s), *names.tolist(), band_keys(sign(s), rows)))
-                else:
-                    out.append((0, None, None, None))
+            for block in blocks([text or "" for text in batch["text"]]):
+                members, n = shingle_sets(block, size)
+                ends = np.cumsum(n)
+                begin = (ends - n)[n > 0]
+                if len(begin):
+                    names = [np.add.reduceat(m, begin).view(np.int64).tolist() for m in (members, mix(members + np.uint64(1)))]
+                    signatures = np.stack([sign(members[a:b]) for a, b in zip(begin, ends[n > 0])])
+                    filled = zip(n[n > 0].tolist(), *names, band_keys(signatures, rows))
+                out += [next(filled) if k else (0, None, None, None) for k in n.tolist()]
             yield pd.DataFrame(out, columns=["n_shingles", "set_a", "set_b", "bands"]).assign(id=batch["id"])[
                 ["id", "n_shingles", "set_a", "set_b", "bands"]
             ]
@@ -135,15 +139,24 @@ def confirmed_links(texts: DataFrame, families: DataFrame, size: int, threshold:
 
     ``families`` has ``id, family, n_shingles``. A family too large for one task
     is dealt into blocks, and every two blocks are compared in a task of their own.
+    The others are dealt to groups, as each group costs some time of its own.
     """
     total = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    all_shingles = families.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    shared_group = F.pmod(F.xxhash64("family"), F.lit(1 + all_shingles // SHARED_SHINGLES))
+    alone = F.col("blocks") > 1
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))
     others = F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.col("block"))
     pair = F.transform(others, lambda x: F.least(x, "block") * F.lit(1 << 31) + F.greatest(x, "block"))
     tasks = (
         families.join(total, "family")
         .withColumn("block", block)
-        .select("id", "family", F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(pair).alias("tasks"))
+        .select(
+            "id",
+            "family",
+            F.when(alone, F.col("family")).otherwise(shared_group).alias("group"),
+            F.when(alone, pair).otherwise(F.array(F.lit(-1).cast("long"))).alias("tasks"),
+        )
     )
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,7 +166,9 @@ def confirmed_links(texts: DataFrame, families: DataFrame, size: int, threshold:
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id", ignore_index=True)
-        group = linked_groups([s.view(np.uint64) for s in rows["shingles"]], threshold)
+        # shingles are told apart by family, so members of different ones share none
+        family = mix(rows["family"].to_numpy(np.int64).view(np.uint64))
+        group = linked_groups([s.view(np.uint64) ^ f for s, f in zip(rows["shingles"], family)], threshold)
         ids = rows["id"].to_numpy()
         linked = group != np.arange(len(ids))
         return pd.DataFrame({"a": ids[group[linked]], "b": ids[linked]})
@@ -161,10 +176,10 @@ def confirmed_links(texts: DataFrame, families: DataFrame, size: int, threshold:
     return (
         # families grow with the corpus, so they are never broadcast
         texts.join(tasks.hint("merge"), "id")
-        .select("id", "family", "tasks", "text")
-        .mapInPandas(sets, "id long, family long, tasks array<long>, shingles array<long>")
-        .select("id", "family", F.explode("tasks").alias("task"), "shingles")
-        .groupBy("family", "task")
+        .select("id", "family", "group", "tasks", "text")
+        .mapInPandas(sets, "id long, family long, group long, tasks array<long>, shingles array<long>")
+        .select("id", "family", "group", F.explode("tasks").alias("task"), "shingles")
+        .groupBy("group", "task")
         .applyInPandas(compare, "a long, b long")
     )
 

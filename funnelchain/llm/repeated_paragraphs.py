@@ -37,7 +37,9 @@ def repeated_paragraphs(docs: DataFrame, threshold: float = 0.8, min_words: int
     out. Rows that repeat a document's id and text count as one document. An
     empty table gives no rows; other columns are ignored.
     """
-    lines = F.filter(F.split("text", "\n"), lambda x: F.size(F.split(F.trim(x), "[ \\t\\x0B\\f\\r]+")) >= min_words)
+    # a line is cut no further than the answer needs
+    words = lambda x: F.split(F.trim(x), "[ \\t\\x0B\\f\\r]+", min_words)
+    lines = F.filter(F.split("text", "\n"), lambda x: F.size(words(x)) >= min_words)
     paragraphs = (
         docs.where("doc_id is not null")
         .select("doc_id", F.posexplode(lines).alias("paragraph", "text"))

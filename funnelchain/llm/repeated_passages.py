@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelchain.llm.scratch import Scratch
-from funnelchain.llm.shingles import mix, shingles, word_hashes
+from funnelchain.llm.shingles import blocks, mix, shingles, words_of_block
 from funnelchain.llm.workers import python_ready
 
 
@@ -24,22 +24,47 @@ def sliding(pick: Callable, values: np.ndarray, width: int) -> np.ndarray:
     return pick(values[:-rest], values[rest:]) if rest else values
 
 
-def anchored_windows(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A hash of each run of ``min_words`` words, the anchor of each run, and all places' anchors.
+class AnchoredRuns:
+    """The runs of ``min_words`` words in a block of texts, each with its anchor.
 
     The anchor of a run is the least hash among its shorter runs of half the
     words, so equal runs have equal anchors, and neighbouring runs mostly share one.
     """
-    half = min_words // 2
-    width = min_words - half + 1
-    parts = shingles(word_hashes(text or ""), half)
-    if len(parts) < width:
-        none = np.empty(0, np.uint64)
-        return none, none, none
-    windows = mix(parts[: 1 - width] * np.uint64(3) + parts[width - 1 :])
-    least = sliding(np.minimum, parts, width)
-    around = sliding(np.maximum, np.pad(least, width - 1), width)
-    return windows, least, parts[parts == around]
+
+    def __init__(self, texts: list[str], min_words: int):
+        words, self.ends = words_of_block(texts)
+        half = min_words // 2
+        self.width = min_words - half + 1
+        self.parts = shingles(words, half)
+        self.least = sliding(np.minimum, self.parts, self.width) if len(self.parts) >= self.width else self.parts[:0]
+        left = np.repeat(self.ends, np.diff(self.ends, prepend=0))[: len(self.least)] - np.arange(len(self.least))
+        self.least[left < min_words] = 0  # would go on in the next text
+
+    def text_of(self, at: np.ndarray) -> np.ndarray:
+        """The number of the text in which each word stands."""
+        return np.searchsorted(self.ends, at, "right")
+
+    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """The anchor at each place that is one, and its text."""
+        if not len(self.least):
+            return self.least, self.text_of(self.least)
+        at = np.flatnonzero(self.parts == sliding(np.maximum, np.pad(self.least, self.width - 1), self.width))
+        return self.parts[at], self.text_of(at)
+
+    def with_anchors(self, anchors: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The runs with one of their text's ``anchors``: a hash, the text, and the first word's number there."""
+        # neighbours mostly share an anchor, so each stretch of equal ones is looked up once
+        begins = np.flatnonzero(np.diff(self.least, prepend=~self.least[:1]))
+        wanted = own(np.concatenate(anchors), np.repeat(np.arange(len(anchors)), [len(a) for a in anchors]))
+        found = np.isin(own(self.least[begins], self.text_of(begins)), wanted) & (self.least[begins] > 0)
+        at = np.flatnonzero(np.repeat(found, np.diff(begins, append=len(self.least))))
+        text = self.text_of(at)
+        return mix(self.parts[at] * np.uint64(3) + self.parts[at + self.width - 1]), text, at - np.append(0, self.ends)[text]
+
+
+def own(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Hashes that differ between texts."""
+    return hashes ^ mix(text.astype(np.uint64) + np.uint64(1))
 
 
 def seen_before(values: np.ndarray) -> np.ndarray:
@@ -49,17 +74,12 @@ def seen_before(values: np.ndarray) -> np.ndarray:
     return again
 
 
-def tables(parts: Iterator[tuple], names: list[str]) -> Iterator[pd.DataFrame]:
-    """Documents' columns, each after its ``doc_id``, laid end to end in tables of some 100,000 rows."""
-    held, rows = [], 0
-    for doc_id, *columns in parts:
-        held.append((np.full(len(columns[0]), doc_id, np.int64), *columns))
-        rows += len(columns[0])
-        if rows >= 100_000:
-            yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held)))))
-            held, rows = [], 0
-    if held:
-        yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held)))))
+def numbered_blocks(batch: pd.DataFrame) -> Iterator[tuple[slice, list[str]]]:
+    """Blocks of the batch's texts, each with its rows."""
+    first = 0
+    for texts in blocks(batch["text"]):
+        yield slice(first, first + len(texts)), texts
+        first += len(texts)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
@@ -77,23 +97,26 @@ def repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
     """
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def parts(batch: pd.DataFrame) -> Iterator[tuple]:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                found = anchored_windows(text, min_words)[2]
-                yield doc_id, found.view(np.int64), seen_before(found)
-
         for batch in batches:
-            yield from tables(parts(batch), ["doc_id", "anchor", "again"])
+            for rows, texts in numbered_blocks(batch):
+                anchor, text = AnchoredRuns(texts, min_words).anchors()
+                yield pd.DataFrame(
+                    {"doc_id": batch["doc_id"].to_numpy()[rows][text], "anchor": anchor.view(np.int64), "again": seen_before(own(anchor, text))}
+                )
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def parts(batch: pd.DataFrame) -> Iterator[tuple]:
-            for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["anchors"]):
-                windows, least, _ = anchored_windows(text, min_words)
-                at = np.flatnonzero(np.isin(least.view(np.int64), shared))
-                yield doc_id, at.astype(np.int32), windows[at].view(np.int64), seen_before(windows[at])
-
         for batch in batches:
-            yield from tables(parts(batch), ["doc_id", "at", "key", "again"])
+            for rows, texts in numbered_blocks(batch):
+                shared = [a.view(np.uint64) for a in batch["anchors"][rows]]
+                key, text, at = AnchoredRuns(texts, min_words).with_anchors(shared)
+                yield pd.DataFrame(
+                    {
+                        "doc_id": batch["doc_id"].to_numpy()[rows][text],
+                        "at": at.astype(np.int32),
+                        "key": key.view(np.int64),
+                        "again": seen_before(own(key, text)),
+                    }
+                )
 
     def repeated(rows: DataFrame, key: str) -> DataFrame:
         of_key = rows.groupBy(key).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.max("again").alias("twice"))
@@ -109,11 +132,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
         found = windows.join(repeated(windows, "key"), "key").select(
             "doc_id", "at", "first_doc_id", (F.col("again") | (F.col("doc_id") != F.col("first_doc_id"))).alias("removed")
         )
-        along = Window.partitionBy("doc_id").orderBy("at", "first_doc_id", "removed")
-        last = lambda c: F.lag(c).over(along)
-        goes_on = (F.col("at") - last("at") <= 1) & (F.col("first_doc_id") == last("first_doc_id")) & (F.col("removed") == last("removed"))
-        runs = found.withColumn("begins", F.when(goes_on, 0).otherwise(1)).withColumn("run", F.sum("begins").over(along))
-        passages = runs.groupBy("doc_id", "run", "first_doc_id", "removed").agg(
+        # places that follow one another are as far from their ranks
+        of_first = Window.partitionBy("doc_id", "first_doc_id", "removed").orderBy("at")
+        runs = found.withColumn("run", F.col("at") - F.dense_rank().over(of_first))
+        passages = runs.groupBy("doc_id", "first_doc_id", "removed", "run").agg(
             F.min("at").cast("long").alias("first_word"), (F.max("at") - F.min("at") + min_words).cast("long").alias("n_words")
         )
         return scratch.table(passages.select("doc_id", "first_word", "n_words", "first_doc_id", "removed"), keep=True)
