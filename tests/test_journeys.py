@@ -184,3 +184,24 @@ def test_visitors_split_into_slices_and_whole_ones_give_the_same_steps_and_items
         assert whole.exceptAll(split).count() == split.exceptAll(whole).count() == 0 < whole.count()
     whole, split = (sessions.session_items(enriched, FunnelConfig(whole_visitor_events=n)) for n in (100, 0))
     assert whole.exceptAll(split).count() == split.exceptAll(whole).count() == 0 < whole.count()
+
+
+def test_item_cells_are_staged_once_and_sessions_counted_once(spark):
+    """Three sessions with two items; each counts once for an item, however many states it passes."""
+    rows = [
+        (v, 1, a, b, seconds, item, v == "a")
+        for v, item, states in (("a", "x", ["START", "VIEW", "PURCHASE"]), ("b", "x", ["START", "VIEW", "DROP"]), ("c", "y", ["START", "VIEW", "ADD_TO_CART", "DROP"]))
+        for a, b, seconds in zip(states, states[1:], (0.0, 8.0, 4.0))
+    ]
+    schema = "visitorid string, session_id long, from_state string, to_state string, delta_seconds double, from_itemid string, has_purchase_in_session boolean"
+    edges = spark.createDataFrame(rows, schema).withColumn("to_itemid", F.col("from_itemid"))
+    bridge, staged = items.item_sessions(edges), []
+    keep = lambda df: staged.append(df) or df
+    found = items.item_outcome_start_metrics(edges, bridge, items.supported_items(bridge, 1), stage=keep)
+    assert {(r.itemid, r.outcome, r.sessions, r.expected_steps) for r in found.collect()} == {
+        ("x", "PURCHASE", 1, 2.0), ("x", "DROP", 1, 2.0), ("y", "DROP", 1, 3.0)
+    }
+    assert len(staged) == 1 and staged[0].count() == 7
+    chains = items.item_full_chain(edges, bridge, items.supported_items(bridge, 1), stage=keep)
+    assert {(r.itemid, r.state, r.expected_steps) for r in chains.collect()} >= {("x", "START", 2.0), ("y", "START", 3.0)}
+    assert len(staged) == 2
